@@ -30,7 +30,7 @@ def record_id(partition: Column, offset: Column) -> Column:
     )
 
 
-def decode_records(messages: DataFrame, *broker_columns: str) -> DataFrame:
+def decode_records(messages: DataFrame, *broker_columns: str | Column) -> DataFrame:
     """Decode each record's payload into the eleven reading columns, keeping the named broker columns.
 
     Status is normalised: only exactly normal, warning or malfunction survive,
@@ -39,7 +39,8 @@ def decode_records(messages: DataFrame, *broker_columns: str) -> DataFrame:
     """
     text = payload_text(F.col("value"))
     fields = decoded_fields(text)
-    out = messages.select(*[F.col(c) for c in broker_columns], *fields)
+    keep = [F.col(c) if isinstance(c, str) else c for c in broker_columns]
+    out = messages.select(*keep, *fields)
     return out.withColumn("status", normalize_status(F.col("status")))
 
 

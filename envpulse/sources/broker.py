@@ -7,6 +7,8 @@ the broker offline (replays, backfills, tests); both feed the same decoding.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from envpulse.schemas import MESSAGE_SCHEMA
@@ -45,10 +47,17 @@ def read_kafka_batch(spark: SparkSession, servers: str, topic: str, **options: s
 
 
 def read_record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream broker records from a Parquet folder (or file) with the Kafka layout."""
+    """Stream broker records from a Parquet folder with the Kafka layout.
+
+    New files dropped into the folder become new micro-batches. A single local
+    Parquet file is streamed by watching its folder for that file name.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
+    if os.path.isfile(path):
+        folder, name = os.path.split(os.path.abspath(path))
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
