@@ -30,7 +30,7 @@ def test_every_sql_file_has_a_job():
 
 
 @pytest.mark.parametrize("name", CASES)
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, name, scale):
     from tests.conftest import sf_dir
 
