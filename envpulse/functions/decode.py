@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from envpulse.schemas import MEASURES, VALID_STATUSES, WIRE_FIELDS, WIRE_SCHEMA
 
@@ -57,6 +58,32 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(payload_object(text).isNotNull(), F.lit(False))
 
 
+# Wire schema plus the column Spark fills with the raw text of a record it
+# could not convert completely (malformed JSON, a non-object, or a field of
+# the wrong JSON type).
+CHECKED_SCHEMA = T.StructType(WIRE_SCHEMA.fields + [T.StructField("_corrupt_record", T.StringType())])
+
+
+def parse_payload_checked(text: Column) -> Column:
+    """Like ``parse_payload``, plus ``_corrupt_record`` set when the record did not convert cleanly."""
+    opts = dict(JSON_OPTIONS, columnNameOfCorruptRecord="_corrupt_record")
+    return F.from_json(text, CHECKED_SCHEMA, opts)
+
+
+def object_flag(text: Column, checked: Column) -> Column:
+    """Whether the payload is one JSON object, from a checked parse.
+
+    A clean conversion proves it; only records the typed parse flagged are
+    parsed again as a generic object to tell a wrong-typed field (still an
+    object) from invalid JSON or a non-object.
+    """
+    return (
+        F.when(checked.isNull(), F.lit(False))
+        .when(checked.getField("_corrupt_record").isNull(), F.lit(True))
+        .otherwise(is_json_object(text))
+    )
+
+
 def parse_event_time(text: Column) -> Column:
     """Parse event-time text as a UTC instant, or NULL.
 
@@ -89,13 +116,13 @@ def _strict_text(name: str, decoded: Column, text: Column) -> Column:
     return F.when(decoded.rlike(_RAW_NON_STRING) & ~text.rlike(as_string), F.lit(None)).otherwise(decoded)
 
 
-def decoded_fields(text: Column) -> list[Column]:
-    """The eleven reading columns decoded from payload text, status not yet normalised.
+def decoded_fields(data: Column, text: Column) -> list[Column]:
+    """The eleven reading columns from a parsed payload struct, status not yet normalised.
 
-    Parses the payload once. The strictness guards only evaluate their regular
-    expressions on the rare values that need them.
+    ``data`` should be a column holding ``parse_payload(text)`` (selected
+    once, so the payload is parsed once). The strictness guards only evaluate
+    their regular expressions on the rare values that need them.
     """
-    data = parse_payload(text)
     cols = []
     for name in WIRE_FIELDS:
         field = data.getField(name)

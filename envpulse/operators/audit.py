@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from envpulse.functions.decode import (
+    object_flag,
     parse_event_time,
     parse_payload,
+    parse_payload_checked,
     payload_object,
     payload_text,
 )
 from envpulse.functions.numeric import not_finite
+from envpulse.operators.ingest import one_parse
 from envpulse.functions.timeutil import seconds_between
 from envpulse.schemas import DEVICE_TYPE_MAX_CHARS, MEASURES, VALID_STATUSES, WIRE_FIELDS
 
@@ -33,23 +36,28 @@ QUALITY_ISSUES = (
 )
 
 
-def inspect_payloads(messages: DataFrame, *broker_columns: str) -> DataFrame:
-    """Per record: payload text, its top-level key map (NULL unless one JSON object) and the decoded struct."""
+def inspect_payloads(messages: DataFrame, *broker_columns: str, with_keys: bool = False) -> DataFrame:
+    """Per record: payload text, the decoded struct, whether it is one JSON object and, on request, its keys.
+
+    ``keys`` (the top-level key list, NULL unless one JSON object) needs a
+    second parse of every payload, so it is only computed when asked for.
+    """
     text = payload_text(F.col("value"))
-    return messages.select(
-        *[F.col(c) for c in broker_columns],
-        text.alias("text"),
-        payload_object(text).alias("obj"),
-        parse_payload(text).alias("data"),
-    )
+    parsed = messages.select(*broker_columns, text.alias("text"), parse_payload_checked(text).alias("data"))
+    cols = [*[F.col(c) for c in broker_columns], F.col("text"), F.col("data"),
+            object_flag(F.col("text"), F.col("data")).alias("is_object")]
+    if with_keys:
+        cols.append(F.map_keys(payload_object(F.col("text"))).alias("keys"))
+    return one_parse(parsed, cols)
 
 
 def _is_object() -> Column:
-    return F.col("obj").isNotNull()
+    return F.col("is_object")
 
 
 def _timestamp_present() -> Column:
-    return F.try_element_at(F.col("obj"), F.lit("timestamp")).isNotNull()
+    """The object carries a non-null timestamp: a JSON null or an absent key decode alike as NULL text."""
+    return F.col("data.timestamp").isNotNull()
 
 
 def quarantine_reason() -> Column:
@@ -95,11 +103,11 @@ def decode_quality_report(messages: DataFrame) -> DataFrame:
         "status_replaced": obj & ~F.coalesce(d.getField("status").isin(*VALID_STATUSES), F.lit(False)),
         "measure_missing": obj & F.greatest(*[d.getField(m).isNull() for m in MEASURES]),
         "measure_not_finite": obj & F.greatest(*[not_finite(d.getField(m)) for m in MEASURES]),
-        "unknown_keys": obj & F.exists(F.map_keys("obj"), lambda k: ~F.array_contains(known, k)),
+        "unknown_keys": obj & F.exists(F.col("keys"), lambda k: ~F.array_contains(known, k)),
         "device_type_too_long": obj & F.coalesce(F.char_length(d.getField("device_type")) > DEVICE_TYPE_MAX_CHARS,
                                                  F.lit(False)),
     }
-    counts = inspect_payloads(messages).agg(*[F.count_if(c).alias(name) for name, c in conditions.items()])
+    counts = inspect_payloads(messages, with_keys=True).agg(*[F.count_if(c).alias(name) for name, c in conditions.items()])
     rows = F.array(*[F.struct(F.lit(name).alias("issue"), F.col(name).alias("records")) for name in QUALITY_ISSUES])
     return counts.select(F.inline(rows))
 
@@ -118,12 +126,13 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
 def event_times(messages: DataFrame) -> DataFrame:
     """partition, offset, arrival (broker time), decoded sensor_id and event_time per record."""
     text = payload_text(F.col("value"))
-    data = parse_payload(text)
-    return messages.select(
-        "partition", "offset", F.col("timestamp").alias("arrival"),
-        data.getField("sensor_id").alias("sensor_id"),
-        parse_event_time(data.getField("timestamp")).alias("event_time"),
-    )
+    parsed = messages.select("partition", "offset", F.col("timestamp").alias("arrival"),
+                             parse_payload(text).alias("data"))
+    return one_parse(parsed, [
+        F.col("partition"), F.col("offset"), F.col("arrival"),
+        F.col("data.sensor_id").alias("sensor_id"),
+        parse_event_time(F.col("data.timestamp")).alias("event_time"),
+    ])
 
 
 def late_records(messages: DataFrame, delay_seconds: int = 120, bucket_seconds: int = 1) -> DataFrame:
@@ -164,11 +173,12 @@ def fast_clock_sensors(messages: DataFrame, lead_seconds: float = 60.0) -> DataF
 def arrival_rate(messages: DataFrame, bucket: str = "1 minute") -> DataFrame:
     """Per broker-time bucket: records, payload bytes and records that are not one JSON object."""
     text = payload_text(F.col("value"))
-    grouped = messages.groupBy(F.window("timestamp", bucket).alias("w"))
+    flagged = messages.select("timestamp", "value", object_flag(text, parse_payload_checked(text)).alias("ok"))
+    grouped = flagged.groupBy(F.window("timestamp", bucket).alias("w"))
     return grouped.agg(
         F.count(F.lit(1)).alias("records"),
         F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("payload_bytes"),
-        F.count_if(payload_object(text).isNull()).alias("undecodable"),
+        F.count_if(~F.col("ok")).alias("undecodable"),
     ).select(F.col("w.start").alias("minute_start"), "records", "payload_bytes", "undecodable")
 
 

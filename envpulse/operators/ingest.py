@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from envpulse.functions.decode import decoded_fields, normalize_status, payload_text
+from envpulse.functions.decode import decoded_fields, normalize_status, parse_payload, payload_text
 from envpulse.schemas import (
     DEVICE_TYPE_MAX_CHARS,
     READING_COLUMNS,
@@ -37,11 +37,24 @@ def decode_records(messages: DataFrame, *broker_columns: str | Column) -> DataFr
     anything else (other case, padding, NULL, absent) becomes normal. Every
     record gives one row, undecodable ones included.
     """
-    text = payload_text(F.col("value"))
-    fields = decoded_fields(text)
     keep = [F.col(c) if isinstance(c, str) else c for c in broker_columns]
-    out = messages.select(*keep, *fields)
-    return out.withColumn("status", normalize_status(F.col("status")))
+    text = payload_text(F.col("value"))
+    parsed = messages.select(*keep, text.alias("_text"), parse_payload(text).alias("_data"))
+    kept = [F.col(c) for c in parsed.columns if c not in ("_text", "_data")]
+    fields = decoded_fields(F.col("_data"), F.col("_text"))
+    return one_parse(parsed, kept + fields).withColumn("status", normalize_status(F.col("status")))
+
+
+def one_parse(parsed: DataFrame, columns: list[Column]) -> DataFrame:
+    """Project columns computed from a parsed payload so that the payload is parsed once.
+
+    Catalyst pushes filters on projected columns below the projection by
+    substituting their expressions, which would re-run ``from_json`` in the
+    filter. Columns that come out of a generator (here a one-element
+    ``inline``) cannot be substituted, so filters on decoded fields stay
+    above the single parse.
+    """
+    return parsed.select(F.inline(F.array(F.struct(*columns))))
 
 
 def ingest_readings(messages: DataFrame) -> DataFrame:

@@ -9,14 +9,14 @@ from envpulse.plans.params import WINDOW_SIZE
 from envpulse.session import run_folder, use_utc
 from envpulse.sources import archive
 from envpulse.sources.broker import write_text
-from envpulse.sources.tables import read_messages, read_readings
+from envpulse.sources.tables import read_messages, read_readings, spread
 
 WATERMARK_SECONDS = 120
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_messages(spark, data_dir)
+    return spread(read_messages(spark, data_dir))
 
 
 def ingest_readings_batch(spark: SparkSession, data_dir: str) -> DataFrame:

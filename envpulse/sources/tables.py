@@ -33,3 +33,17 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored per-sensor window table."""
     return spark.read.schema(WINDOW_SCHEMA).parquet(table_path(data_dir, WINDOWS))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has task slots.
+
+    A feed extract written as one large row group is read by a single task;
+    a round-robin repartition lets every core decode. Scans that already
+    have enough splits (any sizable table) are returned unchanged, so no
+    shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
