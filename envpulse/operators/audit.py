@@ -135,24 +135,39 @@ def event_times(messages: DataFrame) -> DataFrame:
     ])
 
 
-def late_records(messages: DataFrame, delay_seconds: int = 120, bucket_seconds: int = 1) -> DataFrame:
+def late_records(messages: DataFrame, delay_seconds: int = 120, bucket_ms: int = 1) -> DataFrame:
     """Records that reach the broker behind the event-time watermark.
 
     The watermark seen by a record is the largest event time among records
     strictly earlier in arrival order (broker time, partition, offset), minus
-    the delay. It is computed in two levels so no task holds the whole feed:
-    per arrival bucket, the bucket maxima give a running maximum over earlier
-    buckets (one small row per bucket), and within a bucket a running maximum
-    over earlier rows covers the rest.
+    the delay. It is a running maximum over the whole feed, computed in levels
+    so that no task holds more than one arrival bucket of records or one
+    minute of bucket maxima:
+
+    * records are shuffled once by ``bucket_ms`` arrival bucket; a window over
+      each bucket gives the maximum over earlier records of the same bucket,
+      and the same shuffle output feeds the per-bucket maxima;
+    * bucket maxima get a running maximum within their arrival minute;
+    * minute maxima get a running maximum over the (small) table of minutes.
     """
-    rows = event_times(messages).withColumn(
-        "_bucket", F.floor(F.unix_micros("arrival") / F.lit(bucket_seconds * 1_000_000)))
-    earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_max = (rows.groupBy("_bucket").agg(F.max("event_time").alias("_bmax"))
-                  .select("_bucket", F.max("_bmax").over(earlier_buckets).alias("_before")))
-    earlier_rows = (Window.partitionBy("_bucket").orderBy("arrival", "partition", "offset")
+    if 60_000 % int(bucket_ms):
+        raise ValueError("bucket_ms must divide one minute")
+    bucket_us = int(bucket_ms) * 1000
+    rows = (event_times(messages)
+            .withColumn("_b", F.floor(F.unix_micros("arrival") / F.lit(bucket_us)))
+            .repartition("_b"))
+    buckets = (rows.groupBy("_b").agg(F.max("event_time").alias("_bmax"))
+               .withColumn("_m", F.floor(F.col("_b") * F.lit(bucket_us) / F.lit(60_000_000))))
+    minutes = buckets.groupBy("_m").agg(F.max("_bmax").alias("_mmax"))
+    minute_before = minutes.select(
+        "_m", F.max("_mmax").over(Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)).alias("_mb"))
+    in_minute = Window.partitionBy("_m").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    bucket_before = (buckets.select("_m", "_b", F.max("_bmax").over(in_minute).alias("_ib"))
+                     .join(minute_before, "_m")
+                     .select("_b", F.greatest("_ib", "_mb").alias("_before")))
+    earlier_rows = (Window.partitionBy("_b").orderBy("arrival", "partition", "offset")
                     .rowsBetween(Window.unboundedPreceding, -1))
-    seen = rows.withColumn("_within", F.max("event_time").over(earlier_rows)).join(bucket_max, "_bucket")
+    seen = rows.withColumn("_within", F.max("event_time").over(earlier_rows)).join(bucket_before, "_b")
     newest_before = F.greatest("_before", "_within")
     watermark = F.timestamp_micros(F.unix_micros(newest_before) - F.lit(int(delay_seconds) * 1_000_000))
     late = seen.withColumn("watermark", watermark).where(

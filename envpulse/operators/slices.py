@@ -11,12 +11,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from envpulse.functions.timeutil import ts_literal
+from envpulse.functions.timeutil import as_utc, ts_literal
 
 
 def recent_readings(readings: DataFrame, cutoff: datetime) -> DataFrame:
-    """Readings stamped at or after ``cutoff``, with no upper bound; NULL times are left out."""
-    return readings.where(F.col("timestamp") >= ts_literal(cutoff))
+    """Readings stamped at or after ``cutoff``, with no upper bound; NULL times are left out.
+
+    On a date-partitioned archive (an ``event_date`` column) the matching
+    date condition prunes the folders of earlier days.
+    """
+    kept = readings.where(F.col("timestamp") >= ts_literal(cutoff))
+    if "event_date" in readings.columns:
+        kept = kept.where(F.col("event_date") >= F.lit(as_utc(cutoff).date()))
+    return kept
 
 
 def recent_windows(windows: DataFrame, cutoff: datetime) -> DataFrame:

@@ -134,7 +134,7 @@ def warning_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows carry their split, so held-out accuracy is read off the 'test' rows.
     """
-    prepared = classify.prepare(spread(_readings(spark, data_dir))).cache()
+    prepared = classify.prepare(spread(_readings(spark, data_dir)))
     model = classify.fit_alert_model(prepared)
     return classify.score_alerts(model, prepared)
 

@@ -21,14 +21,16 @@ def with_event_date(readings: DataFrame) -> DataFrame:
     return readings.withColumn("event_date", utc_date(F.col("timestamp")))
 
 
-def write_archive(readings: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_archive(readings: DataFrame, path: str, mode: str = "errorifexists",
+                  max_records_per_file: int = 5_000_000) -> None:
     """Write readings into ``path`` partitioned by event date.
 
-    Rows are clustered by date before the write so each task writes few
-    files per date folder.
+    No shuffle: each task writes its rows into the date folders they belong
+    to (the writer sorts a task's rows by date), so a busy day is written by
+    as many tasks as it has input splits rather than by one.
     """
-    dated = with_event_date(readings)
-    (dated.repartition("event_date").write.mode(mode)
+    (with_event_date(readings).write.mode(mode)
+     .option("maxRecordsPerFile", str(int(max_records_per_file)))
      .partitionBy("event_date").parquet(path))
 
 

@@ -43,7 +43,11 @@ def spread(df: DataFrame) -> DataFrame:
     have enough splits (any sizable table) are returned unchanged, so no
     shuffle is added at scale.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without RDD access (Spark Connect) keep the scan as it is
+    if splits >= slots:
         return df
     return df.repartition(slots)
