@@ -37,7 +37,7 @@ def prepare(readings: DataFrame) -> DataFrame:
                            alert_label().alias("label"), holdout_split().alias("split"))
 
 
-def fit_alert_model(prepared: DataFrame, num_trees: int = 40, max_depth: int = 6, seed: int = 7) -> PipelineModel:
+def fit_alert_model(prepared: DataFrame, num_trees: int = 20, max_depth: int = 6, seed: int = 7) -> PipelineModel:
     """Fit imputation (medians of the training rows) and a random forest on the training split."""
     inputs = [f"f_{m}" for m in FEATURES]
     imputed = [f"i_{m}" for m in FEATURES]

@@ -12,7 +12,7 @@ import pytest
 
 from envpulse.plans import feed
 from envpulse.streaming import replay
-from tests import reference_decoder as ref
+from tests import python_decoder as ref
 from tests.compare import norm, sorted_rows
 from tests.conftest import data_root
 

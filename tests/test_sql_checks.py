@@ -1,4 +1,4 @@
-"""Each job with a reference SQL file gives the same rows as DuckDB running that SQL."""
+"""Each job with a check SQL file (its expected result, stated in SQL) gives the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def test_every_sql_file_has_a_job():
 
 @pytest.mark.parametrize("name", CASES)
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_check_sql(spark, name, scale):
     from tests.conftest import sf_dir
 
     data = sf_dir(scale)
