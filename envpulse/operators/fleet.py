@@ -233,3 +233,27 @@ def depletion_forecast(readings: DataFrame, origin: datetime, low_level: float =
     low_at = F.when(F.col("slope_per_hour") < 0,
                     (F.lit(float(low_level)) - F.col("intercept")) / F.col("slope_per_hour"))
     return fit.select("sensor_id", "points", "slope_per_hour", "intercept", low_at.alias("low_at_hours"))
+
+
+def silence_gaps(readings: DataFrame, threshold_minutes: int = 5) -> DataFrame:
+    """Per sensor, every stretch between two consecutive readings longer than the threshold.
+
+    Event time is cut into buckets as wide as the threshold. A silence longer
+    than the threshold cannot fit inside one bucket, so it always runs from
+    the last reading of a non-empty bucket to the first reading of the next
+    non-empty bucket of the same sensor. Only the first and last time per
+    (sensor, bucket) are needed, which aggregate partially before the
+    shuffle; the per-sensor ordering then runs over at most one row per
+    bucket, however many readings a sensor id carries.
+    """
+    width = int(threshold_minutes) * 60_000_000
+    bucket = F.floor(F.unix_micros("timestamp") / F.lit(width))
+    spans = (readings.where(F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull())
+             .groupBy("sensor_id", bucket.alias("_bucket"))
+             .agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")))
+    previous = F.lag("_last").over(Window.partitionBy("sensor_id").orderBy("_bucket"))
+    gaps = spans.select("sensor_id", previous.alias("silent_from"), F.col("_first").alias("silent_until"))
+    minutes = (F.unix_micros("silent_until") - F.unix_micros("silent_from")) / F.lit(60_000_000.0)
+    return (gaps.where(F.col("silent_from").isNotNull())
+            .select("sensor_id", "silent_from", "silent_until", minutes.alias("silent_minutes"))
+            .where(F.col("silent_minutes") > F.lit(float(threshold_minutes))))

@@ -138,3 +138,12 @@ def warning_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model = classify.fit_alert_model(prepared)
     return classify.score_alerts(model, prepared)
 
+
+
+def sensor_silence_gaps(spark: SparkSession, data_dir: str, threshold_minutes: int = 5) -> DataFrame:
+    """Per sensor, the periods of more than five minutes between consecutive stored readings.
+
+    Tells outages and silent spells from normal reporting; a sensor that fell
+    silent for good shows in ``stale_sensors`` instead.
+    """
+    return fleet.silence_gaps(_readings(spark, data_dir), threshold_minutes)

@@ -184,3 +184,19 @@ def test_health_stale_positions_and_forecast(spark):
     assert set(fc) == {1}
     assert abs(fc[1].slope_per_hour + 10.0) < 1e-9 and abs(fc[1].intercept - 160.0) < 1e-9
     assert abs(fc[1].low_at_hours - 15.5) < 1e-9
+
+
+def test_silence_gaps_cross_buckets_only_when_longer_than_threshold(spark):
+    df = readings(spark, [
+        reading(1, t(6, 0, 0), sensor=1), reading(2, t(6, 4, 59), sensor=1),   # 4:59 apart, same bucket
+        reading(3, t(6, 10, 0), sensor=1),                                      # 5:01 later, next bucket
+        reading(4, t(6, 15, 0), sensor=1),                                      # exactly 5:00, not longer
+        reading(5, t(6, 15, 0), sensor=1),                                      # repeated reading
+        reading(6, t(6, 40, 0), sensor=1),                                      # 25 minutes, empty buckets between
+        reading(7, t(6, 0), sensor=None), reading(8, t(7, 0), sensor=None),     # NULL sensor ignored
+        reading(9, None, sensor=2), reading(10, t(6, 1), sensor=2),
+    ])
+    got = sorted((r.sensor_id, norm(r.silent_from)[1], norm(r.silent_until)[1], round(r.silent_minutes, 4))
+                 for r in fleet.silence_gaps(df, 5).collect())
+    assert got == [(1, norm(t(6, 4, 59))[1], norm(t(6, 10))[1], round(5 + 1 / 60, 4)),
+                   (1, norm(t(6, 15))[1], norm(t(6, 40))[1], 25.0)]
