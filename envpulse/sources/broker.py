@@ -50,14 +50,17 @@ def read_record_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     """Stream broker records from a Parquet folder with the Kafka layout.
 
     New files dropped into the folder become new micro-batches. A single local
-    Parquet file is streamed by watching its folder for that file name.
+    Parquet file is streamed by watching its folder for that file name; as one
+    file is read by one task, its records are then dealt round-robin over the
+    session's task slots so decoding runs on every core.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
     if os.path.isfile(path):
         folder, name = os.path.split(os.path.abspath(path))
-        return reader.option("pathGlobFilter", name).parquet(folder)
+        records = reader.option("pathGlobFilter", name).parquet(folder)
+        return records.repartition(spark.sparkContext.defaultParallelism)
     return reader.parquet(path)
 
 
