@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from envpulse.functions.decode import (
+    decoded_fields,
+    normalize_status,
     object_flag,
     parse_event_time,
     parse_payload,
@@ -14,7 +16,7 @@ from envpulse.functions.decode import (
     payload_text,
 )
 from envpulse.functions.numeric import not_finite
-from envpulse.operators.ingest import one_parse
+from envpulse.operators.ingest import one_parse, record_id
 from envpulse.functions.timeutil import seconds_between
 from envpulse.schemas import DEVICE_TYPE_MAX_CHARS, MEASURES, VALID_STATUSES, WIRE_FIELDS
 
@@ -84,6 +86,22 @@ def split_quarantine(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bad, clean
 
 
+def ingest_with_quarantine(messages: DataFrame) -> DataFrame:
+    """Decoded readings with their quarantine outcome, from one parse of each payload.
+
+    Columns: the reading columns, the broker partition and offset, the
+    quarantine reason (NULL when accepted), the payload text and ``outcome``
+    (``accepted`` or ``quarantined``).
+    """
+    inspected = inspect_payloads(messages, "partition", "offset")
+    reason = quarantine_reason()
+    fields = decoded_fields(F.col("data"), F.col("text"))
+    out = inspected.select(record_id(F.col("partition"), F.col("offset")).alias("id"), *fields,
+                           "partition", "offset", reason.alias("reason"), F.col("text").alias("value"))
+    return (out.withColumn("status", normalize_status(F.col("status")))
+            .withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))))
+
+
 def decode_quality_report(messages: DataFrame) -> DataFrame:
     """Exactly one row per issue with the number of records that have it (0 when none).
 

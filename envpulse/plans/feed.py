@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from envpulse.operators import audit, encode, ingest, windows
 from envpulse.plans.params import WINDOW_SIZE
+from envpulse.schemas import READING_COLUMNS
 from envpulse.session import run_folder, use_utc
 from envpulse.sources import archive
 from envpulse.sources.broker import write_text
@@ -43,11 +44,24 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad
 
 
-def quarantine_and_ingest(spark: SparkSession, data_dir: str, quarantine_path: str) -> DataFrame:
-    """Write quarantined records to their own table; return the readings of the remaining records."""
-    bad, clean = audit.split_quarantine(_messages(spark, data_dir))
-    bad.write.mode("append").parquet(quarantine_path)
-    return ingest.ingest_readings(clean)
+def ingest_with_quarantine(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """One pass over the feed: accepted readings and quarantined records, each payload parsed once.
+
+    Both land in one Parquet folder, partitioned by ``outcome``
+    (``accepted`` or ``quarantined``); read them back with
+    ``read_accepted`` and ``read_quarantined``.
+    """
+    audit.ingest_with_quarantine(_messages(spark, data_dir)).write.partitionBy("outcome").parquet(out_path)
+
+
+def read_accepted(spark: SparkSession, out_path: str) -> DataFrame:
+    """The readings of the records that passed quarantine."""
+    return spark.read.parquet(out_path).where("outcome = 'accepted'").select(*READING_COLUMNS)
+
+
+def read_quarantined(spark: SparkSession, out_path: str) -> DataFrame:
+    """The quarantined records with their reason."""
+    return spark.read.parquet(out_path).where("outcome = 'quarantined'").select("partition", "offset", "reason", "value")
 
 
 def decode_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,3 +33,13 @@ def append_table(df: DataFrame, url: str, table: str, connection: dict[str, str]
     out = df.coalesce(num_partitions) if num_partitions else df
     (out.write.format("jdbc").option("url", url).option("dbtable", table).options(**connection)
      .option("batchsize", str(batch_size)).mode("append").save())
+
+
+def batch_appender(url: str, table: str, connection: dict[str, str], batch_size: int = 10_000):
+    """A ``foreachBatch`` function that appends each micro-batch to a table.
+
+    At-least-once: a micro-batch retried after a failure is appended again.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_table(batch, url, table, connection, batch_size)
+    return write

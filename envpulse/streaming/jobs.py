@@ -62,6 +62,14 @@ def start_window_stats(records: DataFrame, table_path: str, checkpoint: str, siz
     return _writer(stats, checkpoint, trigger, name).format("parquet").outputMode("append").start(table_path)
 
 
+def start_window_stats_foreach(records: DataFrame, write_batch, checkpoint: str, size: str = "1 minute",
+                               delay: str = "2 minutes", trigger: dict | None = None,
+                               name: str | None = "window_stats") -> StreamingQuery:
+    """Hand each micro-batch of closed windows to ``write_batch(df, batch_id)`` (e.g. a JDBC append)."""
+    stats = window_stream(records, size, delay)
+    return _writer(stats, checkpoint, trigger, name).outputMode("append").foreachBatch(write_batch).start()
+
+
 def alert_rows(records: DataFrame) -> DataFrame:
     """Decoded records whose normalised status is warning or malfunction."""
     decoded = ingest.decode_records(records, "partition", "offset")

@@ -106,3 +106,24 @@ def test_quality_report_has_ten_rows_even_when_empty(spark):
     empty = messages(spark, [GOOD]).limit(0)
     rows = audit.decode_quality_report(empty).collect()
     assert len(rows) == 10 and all(r.records == 0 for r in rows)
+
+
+def test_ingest_with_quarantine_single_pass(spark, tmp_path):
+    from envpulse.plans import feed
+    from tests.conftest import sf_dir
+
+    out = str(tmp_path / "ingest")
+    data = sf_dir("sf0.01")
+    feed.ingest_with_quarantine(spark, data, out)
+    bad = feed.quarantine_bad_messages(spark, data)
+    assert sorted(feed.read_quarantined(spark, out).collect()) == sorted(bad.collect())
+    accepted = feed.read_accepted(spark, out)
+    assert accepted.count() + bad.count() == 8000
+    assert accepted.where("timestamp is null or sensor_id is null").count() == 0
+
+
+def test_jdbc_appender_is_a_batch_function():
+    from envpulse.sources.jdbc import batch_appender
+
+    write = batch_appender("jdbc:postgresql://db/telemetry", "sensor_data", {"user": "u"})
+    assert callable(write)
