@@ -46,6 +46,16 @@ def _same_value(a: Column, b: Column, rel_tol: float) -> Column:
     )
 
 
+def _null_safe_key(df: DataFrame) -> DataFrame:
+    """Add the window key as plain columns that compare NULL sensor ids as equal.
+
+    Joining and grouping on the same plain columns lets the join reuse the
+    partitioning of the aggregation before it instead of shuffling again.
+    """
+    return df.withColumn("_k_sensor", F.coalesce(F.col("sensor_id"), F.lit(-(2**31)))).withColumn(
+        "_k_null", F.col("sensor_id").isNull())
+
+
 def reconcile_windows(stored: DataFrame, recomputed: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
     """Classify every (window_start, sensor_id) of either table.
 
@@ -55,13 +65,15 @@ def reconcile_windows(stored: DataFrame, recomputed: DataFrame, rel_tol: float =
     equal counts, averages equal within ``rel_tol``, both NULL or both NaN) or
     differs.
     """
-    versions = (stored.groupBy(*WINDOW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-                .groupBy(*KEY).agg(F.sum("_copies").alias("stored_rows"), F.count(F.lit(1)).alias("stored_versions"),
-                                   *[F.first(c).alias(f"s_{c}") for c in WINDOW_COLUMNS[2:] if c != "sensor_id"]))
-    rec = recomputed.select(*KEY, *[F.col(c).alias(f"r_{c}") for c in WINDOW_COLUMNS[2:] if c != "sensor_id"],
-                            F.lit(True).alias("_rec"))
-    joined = versions.join(rec, (versions["window_start"] == rec["window_start"])
-                           & versions["sensor_id"].eqNullSafe(rec["sensor_id"]), "full_outer")
+    key = ["window_start", "_k_sensor", "_k_null"]
+    values = [c for c in WINDOW_COLUMNS[3:]]
+    versions = (_null_safe_key(stored.groupBy(*WINDOW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")))
+                .groupBy(*key).agg(F.first("sensor_id").alias("s_sensor_id"),
+                                   F.sum("_copies").alias("stored_rows"), F.count(F.lit(1)).alias("stored_versions"),
+                                   *[F.first(c).alias(f"s_{c}") for c in values]))
+    rec = _null_safe_key(recomputed).select(*key, F.col("sensor_id").alias("r_sensor_id"),
+                                            *[F.col(c).alias(f"r_{c}") for c in values], F.lit(True).alias("_rec"))
+    joined = versions.join(rec, key, "full_outer")
     same = F.lit(True)
     for c in ("warning_count", "malfunction_count"):
         same = same & F.coalesce(F.col(f"s_{c}") == F.col(f"r_{c}"), F.lit(False))
@@ -72,8 +84,8 @@ def reconcile_windows(stored: DataFrame, recomputed: DataFrame, rel_tol: float =
                .when((F.col("stored_versions") == 1) & same, F.lit("match"))
                .otherwise(F.lit("differs")))
     return joined.select(
-        F.coalesce(versions["window_start"], rec["window_start"]).alias("window_start"),
-        F.when(F.col("_rec").isNull(), versions["sensor_id"]).otherwise(rec["sensor_id"]).alias("sensor_id"),
+        "window_start",
+        F.when(F.col("_rec").isNull(), F.col("s_sensor_id")).otherwise(F.col("r_sensor_id")).alias("sensor_id"),
         F.coalesce(F.col("stored_rows"), F.lit(0)).cast("long").alias("stored_rows"),
         F.coalesce(F.col("stored_versions"), F.lit(0)).cast("long").alias("stored_versions"),
         outcome.alias("outcome"),
