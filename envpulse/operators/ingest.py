@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from envpulse.functions.decode import decoded_fields, normalize_status, parse_payload, payload_text
 from envpulse.schemas import (
     DEVICE_TYPE_MAX_CHARS,
-    READING_COLUMNS,
     STATUS_MAX_CHARS,
     VALID_STATUSES,
     WIRE_FIELDS,

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
 import os
-from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +10,10 @@ from pyspark.sql import functions as F
 from envpulse.operators import dedupe, encode, ingest, merge, windows
 from envpulse.plans import feed, history
 from envpulse.sources import archive
-from envpulse.sources.tables import read_readings, read_windows
-from tests.compare import norm, norm_rows, sorted_rows
+from envpulse.sources.tables import read_readings
+from tests.compare import norm, sorted_rows
 from tests.conftest import data_root
-from tests.frames import messages, reading, readings, t, window
+from tests.frames import reading, readings, t, window
 from tests.frames import windows as window_frame
 
 NAN = float("nan")
