@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+VERSIONS_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
 
 
 def _version_path(root: str, batch_id: int) -> str:
@@ -21,7 +24,8 @@ def write_snapshot(batch: DataFrame, batch_id: int, root: str) -> None:
     """Write one micro-batch's full current table, then record its version."""
     batch.write.mode("overwrite").parquet(_version_path(root, batch_id))
     spark = batch.sparkSession
-    spark.range(1).select(F.lit(int(batch_id)).alias("batch_id")).write.mode("append").parquet(f"{root}/_versions")
+    spark.range(1).select(F.lit(int(batch_id)).cast("long").alias("batch_id")).write.mode("append").parquet(
+        f"{root}/_versions")
 
 
 def snapshot_writer(root: str):
@@ -34,10 +38,9 @@ def snapshot_writer(root: str):
 def read_current(spark: SparkSession, root: str, schema) -> DataFrame:
     """The newest committed snapshot; an empty table when none is committed yet."""
     try:
-        versions = spark.read.parquet(f"{root}/_versions")
+        newest = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{root}/_versions").agg(F.max("batch_id")).first()[0]
     except Exception:
         return spark.createDataFrame([], schema)
-    newest = versions.agg(F.max("batch_id")).first()[0]
     if newest is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(_version_path(root, int(newest)))
