@@ -121,3 +121,29 @@ def test_current_state_snapshot_after_restart(spark, tmp_path):
     jobs.start_latest_state(read_record_stream(spark, feed, 1), root, ckpt, ONCE, None).awaitTermination()
     (r,) = read_current(spark, root, LATEST_SCHEMA).collect()
     assert norm(r.timestamp) == norm(t(6, 3))
+
+
+def test_single_watermark_setting_drops_the_late_reading(spark, tmp_path):
+    """With one global watermark (the behaviour of older Spark versions) 00:00:20 is already late."""
+    from pyspark.sql import functions as F
+
+    from envpulse.operators import ingest
+
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        feed = stage(spark, tmp_path, BATCHES)
+        table, ckpt = str(tmp_path / "windows"), str(tmp_path / "ckpt")
+        decoded = ingest.decode_records(read_record_stream(spark, feed, 1)).withWatermark("timestamp", "2 minutes")
+        counted = decoded.groupBy(F.window("timestamp", "1 minute"), "sensor_id").agg(F.count(F.lit(1)).alias("n"))
+        q = (counted.select(F.col("window.start").alias("start"), "n").writeStream.format("parquet")
+             .option("checkpointLocation", ckpt).outputMode("append").trigger(availableNow=True).start(table))
+        q.awaitTermination()
+        got = {norm(r.start)[1]: r.n for r in spark.read.parquet(table).collect()}
+        assert got == {norm(t(6, 0))[1]: 2, norm(t(6, 1))[1]: 1, norm(t(6, 3))[1]: 1}
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
