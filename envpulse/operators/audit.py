@@ -49,7 +49,10 @@ def inspect_payloads(messages: DataFrame, *broker_columns: str, with_keys: bool
     cols = [*[F.col(c) for c in broker_columns], F.col("text"), F.col("data"),
             object_flag(F.col("text"), F.col("data")).alias("is_object")]
     if with_keys:
-        cols.append(F.map_keys(payload_object(F.col("text"))).alias("keys"))
+        # json_object_keys only scans keys, but rejects bare NaN/Infinity tokens;
+        # such objects fall back to a generic parse.
+        keys = F.coalesce(F.json_object_keys(F.col("text")), F.map_keys(payload_object(F.col("text"))))
+        cols.append(F.when(object_flag(F.col("text"), F.col("data")), keys).alias("keys"))
     return one_parse(parsed, cols)
 
 

@@ -127,3 +127,12 @@ def test_jdbc_appender_is_a_batch_function():
 
     write = batch_appender("jdbc:postgresql://db/telemetry", "sensor_data", {"user": "u"})
     assert callable(write)
+
+
+def test_kafka_options():
+    from envpulse.sources.broker import kafka_options
+
+    opts = kafka_options("broker:9092", "readings", "earliest", max_offsets_per_trigger=50000,
+                         **{"kafka.security.protocol": "SSL"})
+    assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "readings", "startingOffsets": "earliest",
+                    "failOnDataLoss": "true", "maxOffsetsPerTrigger": "50000", "kafka.security.protocol": "SSL"}
