@@ -257,3 +257,30 @@ def silence_gaps(readings: DataFrame, threshold_minutes: int = 5) -> DataFrame:
     return (gaps.where(F.col("silent_from").isNotNull())
             .select("sensor_id", "silent_from", "silent_until", minutes.alias("silent_minutes"))
             .where(F.col("silent_minutes") > F.lit(float(threshold_minutes))))
+
+
+def status_transitions(readings: DataFrame, bucket_seconds: int = 1) -> DataFrame:
+    """Per sensor, how often its status changed from one value to another, in event-time order.
+
+    Readings are ordered by time, then id. The ordering work is split so no
+    task holds a whole sensor: changes inside one ``bucket_seconds`` bucket
+    come from a window over that (sensor, bucket); changes across buckets
+    compare a bucket's first status with the last status of the sensor's
+    previous non-empty bucket, both taken by partial aggregation.
+    """
+    width = int(bucket_seconds) * 1_000_000
+    rows = (readings.where(F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull())
+            .select("sensor_id", "timestamp", "id", "status",
+                    F.floor(F.unix_micros("timestamp") / F.lit(width)).alias("_bucket")))
+    inside = (rows.select("sensor_id", F.lag("status").over(
+                Window.partitionBy("sensor_id", "_bucket").orderBy("timestamp", "id")).alias("from_status"),
+              F.col("status").alias("to_status"))
+              .where(F.col("from_status").isNotNull()))
+    order = F.struct("timestamp", "id")
+    ends = rows.groupBy("sensor_id", "_bucket").agg(F.min_by("status", order).alias("_first"),
+                                                   F.max_by("status", order).alias("_last"))
+    across = ends.select("sensor_id", F.lag("_last").over(Window.partitionBy("sensor_id").orderBy("_bucket"))
+                         .alias("from_status"), F.col("_first").alias("to_status")).where(
+        F.col("from_status").isNotNull())
+    changes = inside.unionByName(across).where(~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return changes.groupBy("sensor_id", "from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))

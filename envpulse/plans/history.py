@@ -147,3 +147,8 @@ def sensor_silence_gaps(spark: SparkSession, data_dir: str, threshold_minutes: i
     silent for good shows in ``stale_sensors`` instead.
     """
     return fleet.silence_gaps(_readings(spark, data_dir), threshold_minutes)
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, the number of changes between each pair of statuses in event-time order (flapping sensors)."""
+    return fleet.status_transitions(_readings(spark, data_dir))

@@ -200,3 +200,18 @@ def test_silence_gaps_cross_buckets_only_when_longer_than_threshold(spark):
                  for r in fleet.silence_gaps(df, 5).collect())
     assert got == [(1, norm(t(6, 4, 59))[1], norm(t(6, 10))[1], round(5 + 1 / 60, 4)),
                    (1, norm(t(6, 15))[1], norm(t(6, 40))[1], 25.0)]
+
+
+def test_status_transitions_inside_and_across_buckets(spark):
+    df = readings(spark, [
+        reading(1, t(6, 0, 0, 100), sensor=1, status="normal"),
+        reading(3, t(6, 0, 0, 100), sensor=1, status="warning"),      # same time, greater id comes after
+        reading(2, t(6, 0, 0, 900), sensor=1, status="warning"),
+        reading(4, t(6, 0, 5), sensor=1, status="normal"),            # change across a bucket boundary
+        reading(5, t(6, 0, 9), sensor=1, status="normal"),            # no change
+        reading(6, t(6, 1, 0), sensor=1, status="malfunction"),
+        reading(7, None, sensor=1, status="warning"),                 # no time: not in the sequence
+        reading(8, t(6, 0), sensor=None, status="warning"),
+    ])
+    got = {(r.sensor_id, r.from_status, r.to_status): r.transitions for r in fleet.status_transitions(df).collect()}
+    assert got == {(1, "normal", "warning"): 1, (1, "warning", "normal"): 1, (1, "normal", "malfunction"): 1}
