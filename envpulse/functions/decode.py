@@ -1,8 +1,7 @@
 """Decoding of broker payloads into typed reading columns.
 
-Everything here is a built-in Spark expression, so decoding runs inside
-whole-stage code generation on the executors and works unchanged on batch
-and streaming DataFrames.
+Everything here is a built-in Spark expression evaluated in the JVM on the
+executors (no Python), and works unchanged on batch and streaming DataFrames.
 """
 
 from __future__ import annotations

@@ -10,14 +10,14 @@ from envpulse.schemas import READING_COLUMNS
 from envpulse.session import run_folder, use_utc
 from envpulse.sources import archive
 from envpulse.sources.broker import write_text
-from envpulse.sources.tables import read_messages, read_readings, spread
+from envpulse.sources.tables import MESSAGES, read_messages, read_readings, spread, table_path
 
 WATERMARK_SECONDS = 120
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return spread(read_messages(spark, data_dir))
+    return spread(read_messages(spark, data_dir), table_path(data_dir, MESSAGES))
 
 
 def ingest_readings_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from envpulse.operators import classify, dedupe, fleet, ingest, merge, windows
 from envpulse.plans.params import LOW_BATTERY, REPORT, WINDOW_SIZE, Snapshot
 from envpulse.session import use_utc
-from envpulse.sources.tables import read_readings, read_windows, spread
+from envpulse.sources.tables import READINGS, read_readings, read_windows, spread, table_path
 
 READING_METRICS = ["temperature", "humidity", "co2_level", "battery_level"]
 
@@ -134,7 +134,7 @@ def warning_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows carry their split, so held-out accuracy is read off the 'test' rows.
     """
-    prepared = classify.prepare(spread(_readings(spark, data_dir)))
+    prepared = classify.prepare(spread(_readings(spark, data_dir), table_path(data_dir, READINGS)))
     model = classify.fit_alert_model(prepared)
     return classify.score_alerts(model, prepared)
 

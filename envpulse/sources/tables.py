@@ -6,6 +6,8 @@ column pruning and filter pushdown reach the Parquet scan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from envpulse.schemas import MESSAGE_SCHEMA, READING_SCHEMA, WINDOW_SCHEMA
@@ -35,19 +37,14 @@ def read_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(WINDOW_SCHEMA).parquet(table_path(data_dir, WINDOWS))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has task slots.
+def spread(df: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of a table stored as one file over the session's task slots.
 
-    A feed extract written as one large row group is read by a single task;
-    a round-robin repartition lets every core decode. Scans that already
-    have enough splits (any sizable table) are returned unchanged, so no
-    shuffle is added at scale.
+    A table written as a single file with one large row group is read by a
+    single task; a round-robin repartition lets every core work on it. A
+    table stored as a folder (any sizable table) has many splits already and
+    is returned unchanged; the decision needs no extra file listing.
     """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # sessions without RDD access (Spark Connect) keep the scan as it is
-    if splits >= slots:
+    if not os.path.isfile(path):
         return df
-    return df.repartition(slots)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
