@@ -17,6 +17,7 @@ from envpulse.functions.decode import (
 )
 from envpulse.functions.numeric import not_finite
 from envpulse.operators.ingest import one_parse, record_id
+from envpulse.operators.ordered import max_before
 from envpulse.functions.timeutil import seconds_between
 from envpulse.schemas import DEVICE_TYPE_MAX_CHARS, MEASURES, VALID_STATUSES, WIRE_FIELDS
 
@@ -156,41 +157,24 @@ def event_times(messages: DataFrame) -> DataFrame:
     ])
 
 
-def late_records(messages: DataFrame, delay_seconds: int = 120, bucket_ms: int = 1) -> DataFrame:
+def late_records(messages: DataFrame, delay_seconds: int = 120, offset_block: int = 65_536) -> DataFrame:
     """Records that reach the broker behind the event-time watermark.
 
     The watermark seen by a record is the largest event time among records
     strictly earlier in arrival order (broker time, partition, offset), minus
-    the delay. It is a running maximum over the whole feed, computed in levels
-    so that no task holds more than one arrival bucket of records or one
-    minute of bucket maxima:
-
-    * records are shuffled once by ``bucket_ms`` arrival bucket; a window over
-      each bucket gives the maximum over earlier records of the same bucket,
-      and the same shuffle output feeds the per-bucket maxima;
-    * bucket maxima get a running maximum within their arrival minute;
-    * minute maxima get a running maximum over the (small) table of minutes.
+    the delay. Broker time has millisecond precision, so the order is
+    (minute, millisecond, partition, offset block, offset) and the running
+    maximum is computed level by level (``ordered.max_before``): even a burst
+    of records in one millisecond of one partition is split into offset
+    blocks of ``offset_block`` records.
     """
-    if 60_000 % int(bucket_ms):
-        raise ValueError("bucket_ms must divide one minute")
-    bucket_us = int(bucket_ms) * 1000
-    rows = (event_times(messages)
-            .withColumn("_b", F.floor(F.unix_micros("arrival") / F.lit(bucket_us)))
-            .repartition("_b"))
-    buckets = (rows.groupBy("_b").agg(F.max("event_time").alias("_bmax"))
-               .withColumn("_m", F.floor(F.col("_b") * F.lit(bucket_us) / F.lit(60_000_000))))
-    minutes = buckets.groupBy("_m").agg(F.max("_bmax").alias("_mmax"))
-    minute_before = minutes.select(
-        "_m", F.max("_mmax").over(Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)).alias("_mb"))
-    in_minute = Window.partitionBy("_m").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_before = (buckets.select("_m", "_b", F.max("_bmax").over(in_minute).alias("_ib"))
-                     .join(minute_before, "_m")
-                     .select("_b", F.greatest("_ib", "_mb").alias("_before")))
-    earlier_rows = (Window.partitionBy("_b").orderBy("arrival", "partition", "offset")
-                    .rowsBetween(Window.unboundedPreceding, -1))
-    seen = rows.withColumn("_within", F.max("event_time").over(earlier_rows)).join(bucket_before, "_b")
-    newest_before = F.greatest("_before", "_within")
-    watermark = F.timestamp_micros(F.unix_micros(newest_before) - F.lit(int(delay_seconds) * 1_000_000))
+    arrival_ms = F.floor(F.unix_micros("arrival") / F.lit(1000))
+    rows = event_times(messages).select(
+        "*", F.floor(arrival_ms / F.lit(60_000)).alias("_minute"), arrival_ms.alias("_ms"),
+        F.floor(F.col("offset") / F.lit(int(offset_block))).alias("_block"))
+    seen = max_before(rows, "event_time", ["_minute", "_ms", "partition", "_block"], ["arrival", "offset"],
+                      name="_newest_before")
+    watermark = F.timestamp_micros(F.unix_micros("_newest_before") - F.lit(int(delay_seconds) * 1_000_000))
     late = seen.withColumn("watermark", watermark).where(
         F.col("event_time").isNotNull() & F.col("watermark").isNotNull() & (F.col("event_time") <= F.col("watermark")))
     return late.select("partition", "offset", "sensor_id", "event_time", "arrival", "watermark",
