@@ -17,6 +17,7 @@ from envpulse.functions.numeric import is_finite, nan_to_null
 from envpulse.functions.text import fixed_point
 from envpulse.functions.timeutil import as_utc
 from envpulse.operators.latest import newest_order
+from envpulse.operators.ordered import max_before
 
 # Numeric severity of each status on the status timeline.
 STATUS_SEVERITY = {"normal": 0, "warning": 1, "malfunction": 2}
@@ -259,28 +260,24 @@ def silence_gaps(readings: DataFrame, threshold_minutes: int = 5) -> DataFrame:
             .where(F.col("silent_minutes") > F.lit(float(threshold_minutes))))
 
 
-def status_transitions(readings: DataFrame, bucket_seconds: int = 1) -> DataFrame:
+def status_transitions(readings: DataFrame, id_block: int = 65_536) -> DataFrame:
     """Per sensor, how often its status changed from one value to another, in event-time order.
 
-    Readings are ordered by time, then id. The ordering work is split so no
-    task holds a whole sensor: changes inside one ``bucket_seconds`` bucket
-    come from a window over that (sensor, bucket); changes across buckets
-    compare a bucket's first status with the last status of the sensor's
-    previous non-empty bucket, both taken by partial aggregation.
+    Readings are ordered by time, then id. The previous reading of each
+    reading is the maximum of (time, id, status) over the sensor's earlier
+    readings, computed level by level (``ordered.max_before``) over second,
+    microsecond and id block, so neither a busy sensor id nor a large group of
+    stored copies of one reading (same time) ends up in one task.
     """
-    width = int(bucket_seconds) * 1_000_000
+    micros = F.unix_micros("timestamp")
     rows = (readings.where(F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull())
-            .select("sensor_id", "timestamp", "id", "status",
-                    F.floor(F.unix_micros("timestamp") / F.lit(width)).alias("_bucket")))
-    inside = (rows.select("sensor_id", F.lag("status").over(
-                Window.partitionBy("sensor_id", "_bucket").orderBy("timestamp", "id")).alias("from_status"),
-              F.col("status").alias("to_status"))
-              .where(F.col("from_status").isNotNull()))
-    order = F.struct("timestamp", "id")
-    ends = rows.groupBy("sensor_id", "_bucket").agg(F.min_by("status", order).alias("_first"),
-                                                   F.max_by("status", order).alias("_last"))
-    across = ends.select("sensor_id", F.lag("_last").over(Window.partitionBy("sensor_id").orderBy("_bucket"))
-                         .alias("from_status"), F.col("_first").alias("to_status")).where(
-        F.col("from_status").isNotNull())
-    changes = inside.unionByName(across).where(~F.col("from_status").eqNullSafe(F.col("to_status")))
+            .select("sensor_id", "id", "status",
+                    F.struct("timestamp", "id", "status").alias("_row"),
+                    F.floor(micros / F.lit(1_000_000)).alias("_second"), micros.alias("_micros"),
+                    F.floor(F.col("id") / F.lit(int(id_block))).alias("_id_block")))
+    seen = max_before(rows, "_row", ["_second", "_micros", "_id_block"], ["id"], name="_previous",
+                      partition_by=["sensor_id"])
+    changes = seen.select("sensor_id", F.col("_previous.status").alias("from_status"),
+                          F.col("status").alias("to_status")).where(
+        F.col("_previous").isNotNull() & ~F.col("_previous.status").eqNullSafe(F.col("status")))
     return changes.groupBy("sensor_id", "from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
