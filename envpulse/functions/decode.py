@@ -115,6 +115,18 @@ def _strict_text(name: str, decoded: Column, text: Column) -> Column:
     return F.when(decoded.rlike(_RAW_NON_STRING) & ~text.rlike(as_string), F.lit(None)).otherwise(decoded)
 
 
+def decoded_field(name: str, data: Column, text: Column) -> Column:
+    """One reading column from a parsed payload struct, with the wire format's strictness applied."""
+    field = data.getField(name)
+    if name == "timestamp":
+        return parse_event_time(field)
+    if name in MEASURES or name in ("location_x", "location_y"):
+        return _strict_measure(name, field, text)
+    if name == "device_type":
+        return _strict_text(name, field, text)
+    return field
+
+
 def decoded_fields(data: Column, text: Column) -> list[Column]:
     """The eleven reading columns from a parsed payload struct, status not yet normalised.
 
@@ -122,14 +134,4 @@ def decoded_fields(data: Column, text: Column) -> list[Column]:
     once, so the payload is parsed once). The strictness guards only evaluate
     their regular expressions on the rare values that need them.
     """
-    cols = []
-    for name in WIRE_FIELDS:
-        field = data.getField(name)
-        if name == "timestamp":
-            field = parse_event_time(field)
-        elif name in MEASURES or name in ("location_x", "location_y"):
-            field = _strict_measure(name, field, text)
-        elif name == "device_type":
-            field = _strict_text(name, field, text)
-        cols.append(field.alias(name))
-    return cols
+    return [decoded_field(name, data, text).alias(name) for name in WIRE_FIELDS]

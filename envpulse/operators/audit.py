@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from envpulse.functions.decode import (
+    decoded_field,
     decoded_fields,
     normalize_status,
     object_flag,
@@ -16,9 +17,9 @@ from envpulse.functions.decode import (
     payload_text,
 )
 from envpulse.functions.numeric import not_finite
+from envpulse.functions.timeutil import seconds_between
 from envpulse.operators.ingest import one_parse, record_id
 from envpulse.operators.ordered import max_before
-from envpulse.functions.timeutil import seconds_between
 from envpulse.schemas import DEVICE_TYPE_MAX_CHARS, MEASURES, VALID_STATUSES, WIRE_FIELDS
 
 # Quarantine reasons, first match wins.
@@ -113,20 +114,21 @@ def decode_quality_report(messages: DataFrame) -> DataFrame:
     ``not_json_object`` only count JSON objects.
     """
     obj = _is_object()
-    d = F.col("data")
     ts_present = _timestamp_present()
+    # The same decoded values the ingest job stores (status before normalisation).
+    d = {name: decoded_field(name, F.col("data"), F.col("text")) for name in WIRE_FIELDS}
     known = F.array(*[F.lit(f) for f in WIRE_FIELDS])
     conditions = {
         "records": F.lit(True),
         "not_json_object": ~obj,
         "timestamp_missing": obj & ~ts_present,
-        "timestamp_unparsed": obj & ts_present & parse_event_time(d.getField("timestamp")).isNull(),
-        "sensor_id_missing": obj & d.getField("sensor_id").isNull(),
-        "status_replaced": obj & ~F.coalesce(d.getField("status").isin(*VALID_STATUSES), F.lit(False)),
-        "measure_missing": obj & F.greatest(*[d.getField(m).isNull() for m in MEASURES]),
-        "measure_not_finite": obj & F.greatest(*[not_finite(d.getField(m)) for m in MEASURES]),
+        "timestamp_unparsed": obj & ts_present & d["timestamp"].isNull(),
+        "sensor_id_missing": obj & d["sensor_id"].isNull(),
+        "status_replaced": obj & ~F.coalesce(d["status"].isin(*VALID_STATUSES), F.lit(False)),
+        "measure_missing": obj & F.greatest(*[d[m].isNull() for m in MEASURES]),
+        "measure_not_finite": obj & F.greatest(*[not_finite(d[m]) for m in MEASURES]),
         "unknown_keys": obj & F.exists(F.col("keys"), lambda k: ~F.array_contains(known, k)),
-        "device_type_too_long": obj & F.coalesce(F.char_length(d.getField("device_type")) > DEVICE_TYPE_MAX_CHARS,
+        "device_type_too_long": obj & F.coalesce(F.char_length(d["device_type"]) > DEVICE_TYPE_MAX_CHARS,
                                                  F.lit(False)),
     }
     counts = inspect_payloads(messages, with_keys=True).agg(*[F.count_if(c).alias(name) for name, c in conditions.items()])

@@ -136,3 +136,17 @@ def test_kafka_options():
                          **{"kafka.security.protocol": "SSL"})
     assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "readings", "startingOffsets": "earliest",
                     "failOnDataLoss": "true", "maxOffsetsPerTrigger": "50000", "kafka.security.protocol": "SSL"}
+
+
+def test_quality_report_counts_the_stored_decoding(spark):
+    # Made-up payloads: a quoted "+INF" is not a wire-format number, and a numeric device type is no text.
+    long_number = "1" * 60
+    payloads = [
+        '{"timestamp": "2026-03-02T06:00:01", "sensor_id": 1, "temperature": "+INF", "humidity": 1, '
+        '"pressure": 1, "co2_level": 1, "battery_level": 1, "status": "normal", "device_type": %s}' % long_number,
+        '{"timestamp": "2026-03-02T06:00:01", "sensor_id": 1, "temperature": -Infinity, "humidity": 1, '
+        '"pressure": 1, "co2_level": 1, "battery_level": 1, "status": "normal", "device_type": "%s"}' % ("x" * 51),
+    ]
+    got = {r.issue: r.records for r in audit.decode_quality_report(messages(spark, payloads)).collect()}
+    assert got["measure_missing"] == 1 and got["measure_not_finite"] == 1 and got["device_type_too_long"] == 1
+    assert got["not_json_object"] == 0 and got["unknown_keys"] == 0
