@@ -2,7 +2,7 @@
 
     python -m envpulse list
     python -m envpulse run JOB --data DIR [--out PATH] [--format parquet] [--show 20]
-                           [--as-of 2026-03-02T08:00:00Z] [--lookback 10] [--sensor 1000 | --all-sensors]
+                           [--as-of now | 2026-03-02T08:00:00Z] [--lookback 10] [--sensor 1000]
 
 Batch jobs come from ``envpulse.plans`` (dashboard, history, feed); the
 streaming replays from ``envpulse.streaming.replay``. Dashboard jobs take the
@@ -46,11 +46,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result here instead of showing it")
     run.add_argument("--format", default="parquet")
     run.add_argument("--show", type=int, default=20)
-    run.add_argument("--as-of", default=None)
+    run.add_argument("--as-of", default="now", help="UTC instant the dashboard slice ends at (default: now)")
     run.add_argument("--lookback", type=int, default=REPORT.lookback_minutes)
-    group = run.add_mutually_exclusive_group()
-    group.add_argument("--sensor", type=int, default=None)
-    group.add_argument("--all-sensors", action="store_true")
+    run.add_argument("--sensor", type=int, default=None, help="one sensor id (default: all sensors)")
     args = parser.parse_args(argv)
 
     table = jobs()
@@ -64,8 +62,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"envpulse-{args.job}")
     kwargs = {}
     if "snap" in inspect.signature(fn).parameters:
-        sensor = None if args.all_sensors else (args.sensor if args.sensor is not None else REPORT.sensor_id)
-        kwargs["snap"] = Snapshot(args.as_of or REPORT.as_of, args.lookback, sensor)
+        as_of = Snapshot.now().as_of if args.as_of == "now" else args.as_of
+        kwargs["snap"] = Snapshot(as_of, args.lookback, args.sensor)
     result = fn(spark, args.data, **kwargs)
     if args.out:
         result.write.format(args.format).save(args.out)

@@ -32,6 +32,11 @@ class Snapshot:
     def for_sensor(self, sensor_id: int | None) -> "Snapshot":
         return Snapshot(self.as_of, self.lookback_minutes, sensor_id)
 
+    @staticmethod
+    def now(lookback_minutes: int = 10, sensor_id: int | None = None) -> "Snapshot":
+        """A snapshot of the current moment, as a live dashboard refresh takes it."""
+        return Snapshot(datetime.now(timezone.utc), lookback_minutes, sensor_id)
+
 
 # The snapshot the scheduled monitoring jobs report on: 2026-03-02 08:00 UTC,
 # the last ten minutes, and sensor 1000 for the single-sensor views.
