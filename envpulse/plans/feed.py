@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from envpulse.operators import audit, encode, ingest, windows
-from envpulse.plans.params import WINDOW_SIZE
+from envpulse.plans.params import WATERMARK_SECONDS, WINDOW_SIZE
 from envpulse.schemas import READING_COLUMNS
 from envpulse.session import run_folder, use_utc
 from envpulse.sources import archive
 from envpulse.sources.broker import write_text
 from envpulse.sources.tables import MESSAGES, read_messages, read_readings, spread, table_path
 
-WATERMARK_SECONDS = 120
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,9 @@ REPORT = Snapshot(as_of=datetime(2026, 3, 2, 8, 0, tzinfo=timezone.utc), lookbac
 # The same snapshot with the sensor filter off (all sensors), as the whole-tab jobs show it.
 FLEET_REPORT = REPORT.for_sensor(None)
 
-# The dashboard's default lookback and the window job's settings.
+# The window job's settings: one-minute windows, two minutes of allowed
+# lateness, and the battery level below which a reading counts as a malfunction.
 WINDOW_SIZE = "1 minute"
-WATERMARK_DELAY = "2 minutes"
+WATERMARK_SECONDS = 120
+WATERMARK_DELAY = f"{WATERMARK_SECONDS} seconds"
 LOW_BATTERY = 5.0

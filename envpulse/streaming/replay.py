@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from envpulse.plans.params import WATERMARK_DELAY, WINDOW_SIZE
 from envpulse.schemas import READING_SCHEMA, WINDOW_SCHEMA
 from envpulse.session import run_folder, use_utc
 from envpulse.sources.broker import read_record_stream
@@ -61,7 +62,7 @@ def window_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the records through the watermarked window aggregate and return the window table."""
     run = run_folder(spark, "window-stats")
     _finish(jobs.start_window_stats(_records(spark, data_dir), f"{run}/table", f"{run}/checkpoint",
-                                    trigger=ONCE, name=None))
+                                    size=WINDOW_SIZE, delay=WATERMARK_DELAY, trigger=ONCE, name=None))
     return spark.read.schema(WINDOW_SCHEMA).parquet(f"{run}/table")
 
 
