@@ -136,8 +136,14 @@ def run_pipeline(raw_records: DataFrame, agg_records: DataFrame, root: str,
 
 
 def await_any(spark, queries: list[StreamingQuery]) -> None:
-    """Block until either query stops, then stop the other (the pipeline runs as a unit)."""
-    spark.streams.awaitAnyTermination()
-    for q in queries:
-        if q.isActive:
-            q.stop()
+    """Block until either query stops or fails, then stop the other (the pipeline runs as a unit).
+
+    A failure is re-raised after the other query has been stopped; both
+    restart from their own checkpoints.
+    """
+    try:
+        spark.streams.awaitAnyTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
