@@ -135,15 +135,19 @@ def run_pipeline(raw_records: DataFrame, agg_records: DataFrame, root: str,
     return [raw, agg]
 
 
-def await_any(spark, queries: list[StreamingQuery]) -> None:
-    """Block until either query stops or fails, then stop the other (the pipeline runs as a unit).
+def await_any(queries: list[StreamingQuery], poll_seconds: float = 5.0) -> None:
+    """Block until one of ``queries`` stops or fails, then stop the others (the pipeline runs as a unit).
 
-    A failure is re-raised after the other query has been stopped; both
-    restart from their own checkpoints.
+    A failure is re-raised after the other queries have been stopped; each
+    restarts from its own checkpoint.
     """
     try:
-        spark.streams.awaitAnyTermination()
+        while all(q.isActive for q in queries):
+            queries[0].awaitTermination(poll_seconds)
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()

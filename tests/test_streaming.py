@@ -147,3 +147,16 @@ def test_single_watermark_setting_drops_the_late_reading(spark, tmp_path):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
+
+
+def test_pipeline_runs_both_queries_with_their_own_checkpoints(spark, tmp_path):
+    feed = stage(spark, tmp_path, BATCHES)
+    root = str(tmp_path / "pipeline")
+    queries = jobs.run_pipeline(read_record_stream(spark, feed, 1), read_record_stream(spark, feed, 1), root, ONCE)
+    for q in queries:
+        q.awaitTermination()
+    jobs.await_any(queries, poll_seconds=0.1)
+    assert not any(q.isActive for q in queries)
+    assert spark.read.schema(READING_SCHEMA).parquet(f"{root}/sensor_readings").count() == 7
+    assert spark.read.schema(WINDOW_SCHEMA).parquet(f"{root}/window_stats").count() == 3
+    assert sorted(os.listdir(f"{root}/_checkpoints")) == ["agg", "raw"]
