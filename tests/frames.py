@@ -1,4 +1,4 @@
-"""Small hand-built frames for edge-case tests."""
+"""Small hand-built frames for edge-case tests. All rows and payloads are made up for the tests."""
 
 from __future__ import annotations
 

@@ -19,7 +19,7 @@ def payload(ts) -> str:
             % ts.strftime("%Y-%m-%dT%H:%M:%S.%f"))
 
 
-# Event times per micro-batch: two early readings, a reading three minutes on
+# Made-up event times per micro-batch: two early readings, a reading three minutes on
 # (moves the watermark), a late reading still accepted, a reading behind the
 # watermark, and one far ahead that never closes.
 BATCHES = [[t(6, 0, 10), t(6, 0, 50)], [t(6, 3)], [t(6, 0, 20)], [t(6, 0, 30), t(6, 1, 5)], [t(6, 10)]]
