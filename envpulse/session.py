@@ -17,12 +17,17 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Streaming state (open windows, per-sensor current rows) kept in RocksDB on
+# local disk rather than on the JVM heap, so state can outgrow executor memory.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "envpulse", master: str | None = None) -> SparkSession:
     """A session configured for the telemetry jobs.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time; skew handling splits the partitions of hot keys (sensor id 1 is shared
-    by many unconfigured devices).
+    by many unconfigured devices). Streaming state lives in RocksDB.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -30,6 +35,7 @@ def build_session(app_name: str = "envpulse", master: str | None = None) -> Spar
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         .config("spark.ui.enabled", "false")
     )
     if master:
