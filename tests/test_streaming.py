@@ -160,3 +160,51 @@ def test_pipeline_runs_both_queries_with_their_own_checkpoints(spark, tmp_path):
     assert spark.read.schema(READING_SCHEMA).parquet(f"{root}/sensor_readings").count() == 7
     assert spark.read.schema(WINDOW_SCHEMA).parquet(f"{root}/window_stats").count() == 3
     assert sorted(os.listdir(f"{root}/_checkpoints")) == ["agg", "raw"]
+
+
+def split_feed(data, folder, parts=10):
+    """Write an extract's records, in arrival order, as ``parts`` files with increasing modification times."""
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(data, "sensor_messages.parquet")).sort_by(
+        [("timestamp", "ascending"), ("partition", "ascending"), ("offset", "ascending")])
+    folder.mkdir()
+    step = (table.num_rows + parts - 1) // parts
+    for n in range(parts):
+        path = str(folder / f"part-{n:03d}.parquet")
+        pq.write_table(table.slice(n * step, step), path)
+        os.utime(path, (1_700_000_000 + 10 * n, 1_700_000_000 + 10 * n))
+    return str(folder)
+
+
+def test_window_stream_in_small_batches_never_adds_splits_or_repeats(spark, tmp_path):
+    from envpulse.plans import feed as feed_jobs
+    from envpulse.streaming.jobs import start_window_stats
+    from tests.conftest import sf_dir
+
+    data = sf_dir("sf0.01")
+    folder = split_feed(data, tmp_path / "feed")
+    out, ckpt = str(tmp_path / "windows"), str(tmp_path / "ckpt")
+    start_window_stats(read_record_stream(spark, folder, 1), out, ckpt, trigger=ONCE, name=None).awaitTermination()
+    streamed = spark.read.schema(WINDOW_SCHEMA).parquet(out).collect()
+    batch = {(norm(r.window_start)[1], r.sensor_id): r for r in feed_jobs.window_stats_from_messages(spark, data).collect()}
+    keys = [(norm(r.window_start)[1], r.sensor_id) for r in streamed]
+    assert len(keys) == len(set(keys)) and len(keys) > 0
+    for r in streamed:
+        whole = batch[(norm(r.window_start)[1], r.sensor_id)]
+        assert r.warning_count <= whole.warning_count and r.malfunction_count <= whole.malfunction_count
+
+
+def test_ingest_stream_in_small_batches_equals_batch(spark, tmp_path):
+    from envpulse.plans import feed as feed_jobs
+    from tests.compare import sorted_rows
+    from tests.conftest import sf_dir
+
+    data = sf_dir("sf0.01")
+    folder = split_feed(data, tmp_path / "feed")
+    out, ckpt = str(tmp_path / "readings"), str(tmp_path / "ckpt")
+    q = jobs.start_ingest(read_record_stream(spark, folder, 1), out, ckpt, ONCE, None)
+    q.awaitTermination()
+    assert len(q.recentProgress) >= 10
+    streamed = spark.read.schema(READING_SCHEMA).parquet(out).collect()
+    assert sorted_rows(streamed) == sorted_rows(feed_jobs.ingest_readings_batch(spark, data).collect())
