@@ -24,8 +24,9 @@ EVENT_TIME_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 _EXTRA_INFINITY_SPELLINGS = r"(\+INF|-INF|\+Infinity)"
 
 # Anything other than a JSON string in a text field is rendered as raw JSON
-# text by Spark; these are the shapes such raw text can take.
-_RAW_NON_STRING = r"^(-?[0-9].*|true|false|[\[{].*)$"
+# text by Spark; these are the shapes such raw text can take (bare NaN and
+# infinity tokens come out wrapped in double quotes).
+_RAW_NON_STRING = r'^(-?[0-9].*|true|false|[\[{].*|"NaN"|"Infinity"|"-Infinity")$'
 
 
 def payload_text(value: Column) -> Column:
