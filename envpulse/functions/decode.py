@@ -34,15 +34,30 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+# White space JSON allows after a value.
+_JSON_WHITESPACE = " \t\n\r"
+
+
+def object_text(text: Column) -> Column:
+    """The payload text when it can be one JSON object, else NULL.
+
+    Spark's JSON reader stops after the first value, so text trailing a
+    complete object (``{...} junk``) would otherwise decode as that object;
+    one object ends with ``}`` once trailing white space is removed.
+    """
+    tail = F.rtrim(text, F.lit(_JSON_WHITESPACE))
+    return F.when(tail.endswith("}"), text)
+
+
 def parse_payload(text: Column) -> Column:
     """Parse one JSON reading into a struct with the fixed wire schema.
 
     Keys match case-sensitively and unknown keys are ignored. A field of the
     wrong JSON type is NULL while the other fields survive; a payload that is
-    not one JSON object (invalid or truncated JSON, arrays, scalars, empty
-    text) gives NULL in every field.
+    not one JSON object (invalid, truncated or trailed JSON, arrays, scalars,
+    empty text) gives NULL in every field.
     """
-    return F.from_json(text, WIRE_SCHEMA, JSON_OPTIONS)
+    return F.from_json(object_text(text), WIRE_SCHEMA, JSON_OPTIONS)
 
 
 def payload_object(text: Column) -> Column:
@@ -50,7 +65,7 @@ def payload_object(text: Column) -> Column:
 
     Bare NaN, Infinity and -Infinity tokens are accepted as numbers.
     """
-    return F.from_json(text, "map<string,string>", JSON_OPTIONS)
+    return F.from_json(object_text(text), "map<string,string>", JSON_OPTIONS)
 
 
 def is_json_object(text: Column) -> Column:
@@ -67,7 +82,7 @@ CHECKED_SCHEMA = T.StructType(WIRE_SCHEMA.fields + [T.StructField("_corrupt_reco
 def parse_payload_checked(text: Column) -> Column:
     """Like ``parse_payload``, plus ``_corrupt_record`` set when the record did not convert cleanly."""
     opts = dict(JSON_OPTIONS, columnNameOfCorruptRecord="_corrupt_record")
-    return F.from_json(text, CHECKED_SCHEMA, opts)
+    return F.from_json(object_text(text), CHECKED_SCHEMA, opts)
 
 
 def object_flag(text: Column, checked: Column) -> Column:

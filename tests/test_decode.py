@@ -48,7 +48,8 @@ def test_fraction_is_exact(spark):
 
 def test_not_an_object_gives_all_null_and_normal(spark):
     bad = ['{"timestamp": "2026-03-02T06:00:01", "sensor_id": 5, "dev', "plain text", "[]",
-           '[{"sensor_id": 7}]', "42", "null", "", "{'sensor_id': 8}", None]
+           '[{"sensor_id": 7}]', "42", "null", "", "{'sensor_id': 8}", None, '{"sensor_id": 5} junk',
+           '{"sensor_id": 5},']
     for r in decode(spark, bad):
         d = r.asDict()
         assert d.pop("status") == "normal"
