@@ -25,20 +25,19 @@ def alert_label() -> F.Column:
 
 
 def holdout_split(test_percent: int = 20) -> F.Column:
-    """Deterministic split by id hash: 'test' for about ``test_percent`` % of readings, else 'train'."""
+    """For evaluation: a deterministic split by id hash, 'test' for about ``test_percent`` % of readings."""
     bucket = F.pmod(F.xxhash64("id"), F.lit(100))
     return F.when(bucket < test_percent, F.lit("test")).otherwise(F.lit("train"))
 
 
 def prepare(readings: DataFrame) -> DataFrame:
-    """Measures as features (NaN and infinities become missing), the label and the split."""
+    """Measures as features (NaN and infinities become missing) and the alert label."""
     feats = [F.when(is_finite(F.col(m)), F.col(m)).alias(f"f_{m}") for m in FEATURES]
-    return readings.select("id", "sensor_id", "timestamp", "status", *feats,
-                           alert_label().alias("label"), holdout_split().alias("split"))
+    return readings.select("id", "sensor_id", "timestamp", "status", *feats, alert_label().alias("label"))
 
 
 def fit_alert_model(prepared: DataFrame, num_trees: int = 20, max_depth: int = 6, seed: int = 7) -> PipelineModel:
-    """Fit imputation (medians of the training rows) and a random forest on the training split."""
+    """Fit imputation (medians of the given rows) and a random forest on the given rows."""
     inputs = [f"f_{m}" for m in FEATURES]
     imputed = [f"i_{m}" for m in FEATURES]
     pipeline = Pipeline(stages=[
@@ -47,13 +46,13 @@ def fit_alert_model(prepared: DataFrame, num_trees: int = 20, max_depth: int = 6
         RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees,
                                maxDepth=max_depth, seed=seed),
     ])
-    return pipeline.fit(prepared.where(F.col("split") == "train"))
+    return pipeline.fit(prepared)
 
 
 def score_alerts(model: PipelineModel, prepared: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Per reading: the actual alert label, the predicted alert probability and flag, and its split."""
+    """Per reading: the actual alert label and the predicted alert probability and flag."""
     scored = model.transform(prepared)
     prob = vector_to_array("probability")[1]
     return scored.select("id", "sensor_id", "timestamp", "status", F.col("label").cast("int").alias("actual_alert"),
                          prob.alias("alert_probability"),
-                         (prob >= F.lit(threshold)).cast("int").alias("predicted_alert"), "split")
+                         (prob >= F.lit(threshold)).cast("int").alias("predicted_alert"))

@@ -130,9 +130,10 @@ def reconcile_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warning_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train an alert classifier on 80 % of the readings and score every reading.
+    """Learn warning and malfunction status from the measures of every stored reading and score every reading.
 
-    Rows carry their split, so held-out accuracy is read off the 'test' rows.
+    A reading predicted as an alert that did not report one is an anomaly a
+    device failed to flag itself.
     """
     prepared = classify.prepare(spread(_readings(spark, data_dir), table_path(data_dir, READINGS)))
     model = classify.fit_alert_model(prepared)

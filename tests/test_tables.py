@@ -116,8 +116,13 @@ def test_active_sensors_within_five_percent(spark):
 
 
 def test_classifier_beats_majority_on_held_out_rows(spark):
-    out = history.warning_classifier(spark, os.path.join(data_root(), "sf0.01"))
-    test = out.where("split = 'test'").select("actual_alert", "predicted_alert").collect()
+    from envpulse.operators import classify
+
+    prepared = classify.prepare(read_readings(spark, os.path.join(data_root(), "sf0.01"))).withColumn(
+        "split", classify.holdout_split(20))
+    model = classify.fit_alert_model(prepared.where("split = 'train'"))
+    out = classify.score_alerts(model, prepared.where("split = 'test'"))
+    test = out.select("actual_alert", "predicted_alert").collect()
     assert len(test) > 500
     acc = sum(r.actual_alert == r.predicted_alert for r in test) / len(test)
     majority = max(sum(r.actual_alert for r in test), sum(1 - r.actual_alert for r in test)) / len(test)
@@ -125,3 +130,10 @@ def test_classifier_beats_majority_on_held_out_rows(spark):
     positives = sum(r.actual_alert for r in test)
     assert acc > majority
     assert tp / positives > 0.5
+
+
+def test_classifier_job_scores_every_reading(spark):
+    data = os.path.join(data_root(), "sf0.001")
+    out = history.warning_classifier(spark, data)
+    assert out.count() == read_readings(spark, data).count()
+    assert out.where("alert_probability < 0 or alert_probability > 1").count() == 0
