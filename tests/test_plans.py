@@ -60,3 +60,12 @@ def test_window_slice_filter_reaches_the_scan(spark, name):
 def test_scans_read_only_the_needed_columns(spark):
     plan = plan_text(dashboard.battery_by_sensor(spark, sf_dir("sf0.001")))
     assert "ReadSchema: struct<timestamp:timestamp,sensor_id:int,battery_level:double>" in plan
+
+
+@pytest.mark.parametrize("name", ["ingest_readings_batch", "window_stats_from_messages", "fast_clock_sensors",
+                                  "arrival_delay_quantiles"])
+def test_each_payload_is_parsed_once(spark, name):
+    plan = plan_text(getattr(feed, name)(spark, sf_dir("sf0.001")))
+    physical = plan.split("\n\n(")[0]
+    details = plan[len(physical):]
+    assert details.count("from_json(") == 1, name
