@@ -31,6 +31,18 @@ def backfill_readings(spark: SparkSession, data_dir: str, table_path: str) -> Da
     return spark.read.parquet(table_path)
 
 
+def backfill_from_kafka(spark: SparkSession, servers: str, topic: str, table_path: str, **options: str) -> None:
+    """Decode every record a topic still retains and append the readings to the reading table.
+
+    Record ids come from the broker coordinates, so a re-run of the same
+    range produces the same ids (and ``dedupe_readings`` removes a repeat).
+    """
+    from envpulse.sources.broker import read_kafka_batch
+
+    use_utc(spark)
+    ingest.ingest_readings(read_kafka_batch(spark, servers, topic, **options)).write.mode("append").parquet(table_path)
+
+
 def window_stats_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute per-sensor window statistics straight from the broker records, no lateness cut."""
     readings = ingest.decode_records(_messages(spark, data_dir))
