@@ -16,6 +16,8 @@ def read_table(spark: SparkSession, url: str, table: str, connection: dict[str,
     """Read a table; with a partition column, as ``num_partitions`` parallel range scans."""
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**connection)
     if partition_column and num_partitions > 1:
+        if lower_bound is None or upper_bound is None:
+            raise ValueError("a partitioned read needs lower_bound and upper_bound")
         reader = (reader.option("partitionColumn", partition_column)
                   .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
                   .option("numPartitions", str(num_partitions)))

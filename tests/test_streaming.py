@@ -208,3 +208,21 @@ def test_ingest_stream_in_small_batches_equals_batch(spark, tmp_path):
     assert len(q.recentProgress) >= 10
     streamed = spark.read.schema(READING_SCHEMA).parquet(out).collect()
     assert sorted_rows(streamed) == sorted_rows(feed_jobs.ingest_readings_batch(spark, data).collect())
+
+
+def test_micro_batch_writers_receive_every_reading_and_each_window_once(spark, tmp_path):
+    feed = stage(spark, tmp_path, BATCHES)
+    raw_out, agg_out = str(tmp_path / "raw"), str(tmp_path / "agg")
+
+    def append_to(path):
+        def write(batch, batch_id):
+            batch.write.mode("append").parquet(path)
+        return write
+
+    jobs.start_ingest_foreach(read_record_stream(spark, feed, 1), append_to(raw_out), str(tmp_path / "c1"),
+                              ONCE, None).awaitTermination()
+    jobs.start_window_stats_foreach(read_record_stream(spark, feed, 1), append_to(agg_out), str(tmp_path / "c2"),
+                                    trigger=ONCE, name=None).awaitTermination()
+    assert spark.read.parquet(raw_out).count() == 7
+    starts = [norm(r.window_start)[1] for r in spark.read.parquet(agg_out).collect()]
+    assert sorted(starts) == [norm(t(6, m))[1] for m in (0, 1, 3)]
