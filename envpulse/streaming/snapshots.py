@@ -1,10 +1,12 @@
-"""Current-state tables written once per micro-batch as numbered snapshots.
-
-A micro-batch writes the whole current table into ``<root>/v=<batch id>``
-(overwriting that folder if the batch is retried) and then records the batch
-id in ``<root>/_versions``. Readers take the highest recorded id, so they
-never see a half-written snapshot, and a retried batch rewrites the same
-folder with the same rows.
+"""Current-state tables written once per micro-batch as snapshots in a ring of slots.
+
+A micro-batch writes the whole current table into slot ``batch id mod
+SLOTS`` (``<root>/slot=<n>``, overwriting what that slot held) and then
+records the batch id in ``<root>/_versions``. Readers take the highest
+recorded id and read its slot, so they never see a half-written snapshot, a
+retried batch rewrites the same slot with the same rows, and storage stays at
+``SLOTS`` copies of the table however long the stream runs. A reader must
+finish within ``SLOTS - 1`` micro-batches of starting.
 """
 
 from __future__ import annotations
@@ -16,8 +18,11 @@ from pyspark.sql import types as T
 VERSIONS_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
 
 
+SLOTS = 3
+
+
 def _version_path(root: str, batch_id: int) -> str:
-    return f"{root}/v={batch_id:020d}"
+    return f"{root}/slot={int(batch_id) % SLOTS}"
 
 
 def write_snapshot(batch: DataFrame, batch_id: int, root: str) -> None:

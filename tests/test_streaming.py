@@ -226,3 +226,16 @@ def test_micro_batch_writers_receive_every_reading_and_each_window_once(spark, t
     assert spark.read.parquet(raw_out).count() == 7
     starts = [norm(r.window_start)[1] for r in spark.read.parquet(agg_out).collect()]
     assert sorted(starts) == [norm(t(6, m))[1] for m in (0, 1, 3)]
+
+
+def test_current_state_keeps_at_most_three_snapshots(spark, tmp_path):
+    from envpulse.streaming.replay import TOTALS_SCHEMA
+
+    feed = stage(spark, tmp_path, BATCHES)
+    root, ckpt = str(tmp_path / "totals"), str(tmp_path / "ckpt")
+    q = jobs.start_warning_totals(read_record_stream(spark, feed, 1), root, ckpt, ONCE, None)
+    q.awaitTermination()
+    assert len(q.recentProgress) >= 5
+    assert len([d for d in os.listdir(root) if d.startswith("slot=")]) == 3
+    (r,) = read_current(spark, root, TOTALS_SCHEMA).collect()
+    assert (r.sensor_id, r.records) == (1, 7)
