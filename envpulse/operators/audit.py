@@ -137,8 +137,18 @@ def decode_quality_report(messages: DataFrame) -> DataFrame:
 
 
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
-    """Payloads received more than once (compared byte for byte), with copies and first and last arrival."""
-    grouped = messages.groupBy("value").agg(
+    """Payloads received more than once (compared byte for byte), with copies and first and last arrival.
+
+    Two phases keep the payload bytes out of the big shuffle: a 64-bit hash
+    of every payload is counted first (partial aggregation, a few bytes per
+    record), then only records whose hash occurs twice or more are grouped by
+    their exact bytes, which also separates any payloads whose hashes collide.
+    """
+    digest = F.xxhash64("value")
+    repeated = (messages.groupBy(digest.alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= 2).select("_h"))
+    candidates = messages.withColumn("_h", digest).join(repeated, "_h", "left_semi")
+    grouped = candidates.groupBy("value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("timestamp").alias("first_arrival"),
         F.max("timestamp").alias("last_arrival"),
