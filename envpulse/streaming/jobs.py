@@ -37,6 +37,20 @@ def start_ingest(records: DataFrame, table_path: str, checkpoint: str,
     return _writer(readings, checkpoint, trigger, name).format("parquet").outputMode("append").start(table_path)
 
 
+def start_ingest_with_quarantine(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                                 name: str | None = "ingest_with_quarantine") -> StreamingQuery:
+    """Decode every record once; accepted readings and quarantined records go to ``outcome`` partitions.
+
+    One Parquet file sink (exactly-once) partitioned by ``outcome``; read the
+    two sides back with ``plans.feed.read_accepted`` and ``read_quarantined``.
+    """
+    from envpulse.operators.audit import ingest_with_quarantine
+
+    rows = ingest_with_quarantine(records)
+    return (_writer(rows, checkpoint, trigger, name).format("parquet").outputMode("append")
+            .partitionBy("outcome").start(path))
+
+
 def start_ingest_foreach(records: DataFrame, write_batch, checkpoint: str,
                          trigger: dict | None = None, name: str | None = "ingest_readings") -> StreamingQuery:
     """Decode every record and hand each micro-batch to ``write_batch(df, batch_id)`` (e.g. a JDBC append)."""

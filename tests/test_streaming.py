@@ -239,3 +239,18 @@ def test_current_state_keeps_at_most_three_snapshots(spark, tmp_path):
     assert len([d for d in os.listdir(root) if d.startswith("slot=")]) == 3
     (r,) = read_current(spark, root, TOTALS_SCHEMA).collect()
     assert (r.sensor_id, r.records) == (1, 7)
+
+
+def test_streaming_ingest_with_quarantine_matches_batch(spark, tmp_path):
+    from envpulse.plans import feed as feed_jobs
+    from tests.compare import sorted_rows
+    from tests.conftest import sf_dir
+
+    data = sf_dir("sf0.01")
+    folder = split_feed(data, tmp_path / "feed", parts=4)
+    out = str(tmp_path / "out")
+    jobs.start_ingest_with_quarantine(read_record_stream(spark, folder, 1), out, str(tmp_path / "ckpt"),
+                                      ONCE, None).awaitTermination()
+    assert sorted_rows(feed_jobs.read_quarantined(spark, out).collect()) == sorted_rows(
+        feed_jobs.quarantine_bad_messages(spark, data).collect())
+    assert feed_jobs.read_accepted(spark, out).count() + feed_jobs.read_quarantined(spark, out).count() == 8000
