@@ -65,6 +65,8 @@ def test_late_reading_sequence(spark, tmp_path):
     q.awaitTermination()
     rows = spark.read.schema(WINDOW_SCHEMA).parquet(table).collect()
     assert sorted(norm(r.window_start)[1] for r in rows) == [norm(t(6, m))[1] for m in (0, 1, 3)]
+    dropped = sum(op.get("numRowsDroppedByWatermark", 0) for p in q.recentProgress for op in p["stateOperators"])
+    assert dropped == 1
 
 
 def test_window_counts_per_batch_sequence(spark, tmp_path):
