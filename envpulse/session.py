@@ -27,7 +27,8 @@ def build_session(app_name: str = "envpulse", master: str | None = None) -> Spar
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time; skew handling splits the partitions of hot keys (sensor id 1 is shared
-    by many unconfigured devices). Streaming state lives in RocksDB.
+    by many unconfigured devices). Streaming state lives in RocksDB, and
+    checkpointed intermediate tables are removed once nothing refers to them.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -36,6 +37,7 @@ def build_session(app_name: str = "envpulse", master: str | None = None) -> Spar
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
     )
     if master:
