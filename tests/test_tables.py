@@ -137,3 +137,22 @@ def test_classifier_job_scores_every_reading(spark):
     out = history.warning_classifier(spark, data)
     assert out.count() == read_readings(spark, data).count()
     assert out.where("alert_probability < 0 or alert_probability > 1").count() == 0
+
+
+def test_slices_of_the_archive_prune_date_folders(spark, tmp_path):
+    import contextlib
+    import io
+
+    from envpulse.operators import slices
+    from tests.frames import t
+
+    data = os.path.join(data_root(), "sf0.001")
+    path = str(tmp_path / "archive")
+    feed.archive_readings_by_date(spark, data, path)
+    recent = slices.recent_readings(archive.read_archive(spark, path), t(7, 50))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        recent.explain()
+    assert "PartitionFilters: [isnotnull(event_date" in out.getvalue() and ">= 2026-03-02" in out.getvalue()
+    base = slices.recent_readings(read_readings(spark, data), t(7, 50))
+    assert sorted_rows(recent.drop("event_date").collect()) == sorted_rows(base.collect())
