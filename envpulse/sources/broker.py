@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from envpulse.schemas import MESSAGE_SCHEMA
+from envpulse.sources.tables import local_file
 
 
 def kafka_options(servers: str, topic: str, starting_offsets: str = "latest",
@@ -57,8 +58,9 @@ def read_record_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
-    if os.path.isfile(path):
-        folder, name = os.path.split(os.path.abspath(path))
+    single = local_file(path)
+    if single is not None:
+        folder, name = os.path.split(os.path.abspath(single))
         records = reader.option("pathGlobFilter", name).parquet(folder)
         return records.repartition(spark.sparkContext.defaultParallelism)
     return reader.parquet(path)

@@ -37,6 +37,16 @@ def read_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(WINDOW_SCHEMA).parquet(table_path(data_dir, WINDOWS))
 
 
+def local_file(path: str) -> str | None:
+    """The local filesystem path when ``path`` names a single local file (plain or ``file:`` form), else None."""
+    local = path
+    if local.startswith("file://"):
+        local = local[len("file://"):]
+    elif local.startswith("file:"):
+        local = local[len("file:"):]
+    return local if os.path.isfile(local) else None
+
+
 def spread(df: DataFrame, path: str) -> DataFrame:
     """Deal the rows of a table stored as one file over the session's task slots.
 
@@ -45,6 +55,6 @@ def spread(df: DataFrame, path: str) -> DataFrame:
     table stored as a folder (any sizable table) has many splits already and
     is returned unchanged; the decision needs no extra file listing.
     """
-    if not os.path.isfile(path):
+    if local_file(path) is None:
         return df
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)

@@ -208,3 +208,10 @@ def test_window_stream_emits_closed_windows_once(spark, scale):
     keys = [(norm(r.window_start)[1], r.sensor_id) for r in got]
     assert len(keys) == len(set(keys))
     assert {(norm(r.window_start)[1], r.sensor_id): tuple(norm(v) for v in r[3:]) for r in got} == want
+
+
+def test_jobs_accept_file_uri_folders(spark):
+    data = "file:" + folder("sf0.01")
+    assert feed.ingest_readings_batch(spark, data).count() == len(records("sf0.01"))
+    assert replay.alert_stream(spark, data).count() == sum(
+        r["decoded"]["status"] in ("warning", "malfunction") for r in records("sf0.01"))
