@@ -57,6 +57,11 @@ def check_reading_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.constraint_violations(_readings(spark, data_dir))
 
 
+def enforce_reading_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict mode: the stored readings, but the job fails when any reading breaks a column rule."""
+    return ingest.enforce_constraints(_readings(spark, data_dir))
+
+
 def distinct_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored sensor id, ascending, NULL last: the dashboard's sensor filter."""
     return fleet.distinct_sensors(_readings(spark, data_dir))

@@ -156,3 +156,10 @@ def test_slices_of_the_archive_prune_date_folders(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(event_date" in out.getvalue() and ">= 2026-03-02" in out.getvalue()
     base = slices.recent_readings(read_readings(spark, data), t(7, 50))
     assert sorted_rows(recent.drop("event_date").collect()) == sorted_rows(base.collect())
+
+
+def test_strict_constraint_mode_fails_on_real_violations(spark):
+    data = os.path.join(data_root(), "sf0.01")
+    assert history.check_reading_constraints(spark, data).count() > 0
+    with pytest.raises(Exception, match="breaks"):
+        history.enforce_reading_constraints(spark, data).collect()
