@@ -204,13 +204,12 @@ def fast_clock_sensors(messages: DataFrame, lead_seconds: float = 60.0) -> DataF
 
 def arrival_rate(messages: DataFrame, bucket: str = "1 minute") -> DataFrame:
     """Per broker-time bucket: records, payload bytes and records that are not one JSON object."""
-    text = payload_text(F.col("value"))
-    flagged = messages.select("timestamp", "value", object_flag(text, parse_payload_checked(text)).alias("ok"))
+    flagged = inspect_payloads(messages, "timestamp", "value")
     grouped = flagged.groupBy(F.window("timestamp", bucket).alias("w"))
     return grouped.agg(
         F.count(F.lit(1)).alias("records"),
         F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("payload_bytes"),
-        F.count_if(~F.col("ok")).alias("undecodable"),
+        F.count_if(~F.col("is_object")).alias("undecodable"),
     ).select(F.col("w.start").alias("minute_start"), "records", "payload_bytes", "undecodable")
 
 
