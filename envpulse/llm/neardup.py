@@ -7,15 +7,19 @@ keys that name candidates, and the low two bits of each, packed, estimate the
 similarity of candidates by counting equal bit pairs. Whatever the estimate
 leaves possible is confirmed on full sets.
 
-Groups of similar texts can be large, so not all their pairs are formed: per band
-bucket, the pairs of a spanning forest over the estimates are confirmed first.
-Only pairs between groups still apart then remain. Buckets are compared in blocks
-of bounded size, each pair of blocks a task's work of its own.
+Groups of similar texts can be large, so their pairs are never formed as rows.
+Per band bucket, a spanning forest of the pairs that may link is enough to find
+the clusters outside which no link is possible. Each cluster is then confirmed
+where its texts meet, again keeping only the links that connect something new.
+Buckets and clusters are compared in blocks of bounded size, each pair of blocks
+on its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import functools
+import itertools
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +33,7 @@ SHINGLE = 5
 MINIMA, BANDS = 256, 32
 # Standard errors by which an estimate may fall short before a pair is given up.
 DOUBT = 4.0
-BLOCK = 1024
+BLOCK = 512
 MULTIPLIERS = np.random.default_rng(85).integers(0, 2**31, MINIMA, np.uint32) * np.uint32(2) + np.uint32(1)
 OFFSETS = np.random.default_rng(58).integers(0, 2**32, MINIMA, np.uint32)
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -139,101 +143,67 @@ def _find(parents: list[int], node: int) -> int:
     return node
 
 
-def _bucket_pairs(least: float, forest: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of possible links between different groups, from rows sorted by bucket and block pair.
-
-    With ``forest``, only those that a spanning forest of the highest estimates needs.
+def _links(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """A spanning forest of the pairs that may link, or that do where the rows carry texts."""
+    bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(table.num_rows, -1)
+    ids, side = table.column("class_id").to_numpy(), table.column("side").to_numpy()
+    left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
+    found = []
+    for at in range(0, len(left), 128):
+        some = left[at:at + 128]
+        value = estimates(bits[some], bits[right])
+        a, b = np.nonzero(value >= least_estimate(percent))
+        # Within a block, both sides hold all members.
+        once = (side[some[a]] == 0) | (some[a] < right[b])
+        found.append((value[a, b][once], some[a][once], right[b][once]))
+    value, a, b = map(np.concatenate, zip(*found)) if found else (np.empty(0), np.empty(0, int), np.empty(0, int))
+    texts = table.column("text") if "text" in table.column_names else None
+    sets = functools.cache(lambda row: shingle_set(texts[row].as_py().encode()))
+    parents, kept = list(range(table.num_rows)), []
+    for one, other in zip(*(side[np.argsort(-value, kind="stable")].tolist() for side in (a, b))):
+        roots = _find(parents, one), _find(parents, other)
+        if roots[0] != roots[1] and (texts is None or similar(sets(one), sets(other), percent)):
+            parents[roots[0]] = roots[1]
+            kept.append((one, other))
+    a, b = np.array(kept, int).reshape(-1, 2).T
+    return ids[a], ids[b]
+
+
+def _linked(members: DataFrame, percent: int) -> DataFrame:
+    """Distinct links ``a``, ``b`` that span what can be linked among the rows of each ``bucket``.
+
+    ``members`` has ``bucket, size, class_id, bits`` and, to confirm links, ``text``.
     """
-
-    def pairs(members: dict[str, np.ndarray], start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        ids, groups = members["class_id"][start:end], members["grouped"][start:end]
-        bits, side = members["bits"][start:end], members["side"][start:end]
-        left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
-        found = []
-        for at in range(0, len(left), 128):
-            some = left[at:at + 128]
-            value = estimates(bits[some], bits[right])
-            a, b = np.nonzero((value >= least) & (groups[some][:, None] != groups[right][None]))
-            # Within a block, both sides hold all members.
-            once = (side[some[a]] == 0) | (some[a] < right[b])
-            found.append((value[a, b][once], some[a][once], right[b][once]))
-        value, a, b = (np.concatenate(part) for part in zip(*found)) if found else (np.empty(0), *[np.empty(0, int)] * 2)
-        if forest and len(a) > 1:
-            parents, kept = list(range(end - start)), []
-            for pair in np.argsort(-value, kind="stable").tolist():
-                one, other = _find(parents, int(a[pair])), _find(parents, int(b[pair]))
-                if one != other:
-                    parents[one] = other
-                    kept.append(pair)
-            a, b = a[kept], b[kept]
-        return ids[a], ids[b]
+    keys = ["bucket", "first", "second"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        for batch in _with_end(batches):
+        for batch in itertools.chain(batches, [None]):
             if batch is not None:
                 held.append(batch)
-                if sum(b.num_rows for b in held) < 4 * BLOCK:
+                if sum(part.num_rows for part in held) < 2 * BLOCK:
                     continue
             if not held:
                 return
             table = pa.Table.from_batches(held).combine_chunks()
-            columns = {name: table.column(name).to_numpy() for name in ("bucket", "first", "second", "side", "class_id", "grouped")}
-            packed = b"".join(table.column("bits").to_pylist())
-            columns["bits"] = np.frombuffer(packed, np.uint64).reshape(table.num_rows, -1)
-            keys = np.stack([columns[name].astype(np.int64) for name in ("bucket", "first", "second")])
-            edges = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), table.num_rows]
-            if batch is not None:
-                edges.pop()  # the last group may go on
-            found = [pairs(columns, start, end) for start, end in zip(edges, edges[1:]) if end - start > 1]
-            if found:
-                a, b = (np.concatenate(part) for part in zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            columns = np.stack([table.column(name).to_numpy().astype(np.int64) for name in keys])
+            edges = [0, *(np.flatnonzero((columns[:, 1:] != columns[:, :-1]).any(axis=0)) + 1).tolist()]
+            if batch is None:
+                edges.append(table.num_rows)  # else the last group may go on
+            for start, end in zip(edges, edges[1:]):
+                if end - start > 1:
+                    a, b = _links(table.slice(start, end - start), percent)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
             held = [] if batch is None else table.slice(edges[-1]).to_batches()
 
-    return run
-
-
-def _with_end(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
-
-
-def _candidates(members: DataFrame, groups: DataFrame | None, percent: int) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` of classes in one bucket that may link and are not yet in one group."""
-    if groups is not None:
-        members = members.join(groups, "class_id", "left")
-        spread = F.min("grouped") != F.max("grouped")
-        members = members.withColumn("grouped", F.coalesce("root", "class_id"))
-        open_buckets = members.groupBy("bucket").agg(spread.alias("open")).where("open").select("bucket")
-        members = members.join(open_buckets, "bucket")
-    else:
-        members = members.withColumn("grouped", F.col("class_id"))
-    block = F.pmod(F.xxhash64("class_id"), "blocks").cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1))
-    placed = members.withColumn("block", block).withColumn("other", other)
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    placed = members.withColumn("block", F.pmod(F.xxhash64("class_id"), blocks).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     first, second = F.least("block", "other"), F.greatest("block", "other")
     side = F.when(first == second, 2).when(F.col("block") == first, 0).otherwise(1)
-    placed = placed.select(
-        "bucket", first.alias("first"), second.alias("second"), side.alias("side"), "class_id", "grouped", "bits"
-    )
-    keys = ["bucket", "first", "second"]
-    grouped = placed.repartition(*keys).sortWithinPartitions(*keys)
-    return grouped.mapInArrow(_bucket_pairs(least_estimate(percent), groups is None), "a long, b long").distinct()
-
-
-def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-
-    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            left, right = utf8_values(batch.column(2)), utf8_values(batch.column(3))
-            keep = [similar(shingle_set(a), shingle_set(b), percent) for a, b in zip(left, right)]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    side = lambda name: texts.select(F.col("class_id").alias(name), F.col("text").alias(f"text_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(check, "a long, b long")
+    columns = ["class_id", "bits", *(["text"] if "text" in members.columns else [])]
+    placed = placed.select("bucket", first.alias("first"), second.alias("second"), side.alias("side"), *columns)
+    return placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long").distinct()
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -283,17 +253,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     signs = classes.select("class_id", "sample").join(signs, "sample")
     banded = write_table(signs.select("class_id", "sample", F.explode("bands").alias("bucket")), "bands")
     counts = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    crowded = banded.join(counts, "bucket").withColumn("blocks", F.ceil(F.col("size") / BLOCK))
+    crowded = banded.join(counts, "bucket")
     bits = signed.select(F.col("row_id").alias("sample"), "bits")
-    members = write_table(crowded.join(bits, "sample").select("bucket", "class_id", "sample", "bits", "blocks"), "members")
-
-    pairs = write_table(_candidates(members, None, percent), "pairs")
-    texts = signed.select(F.col("row_id").alias("sample"), F.col("record.text").alias("text"))
-    involved = members.select("sample", "class_id").distinct()
-    texts = write_table(texts.join(involved, "sample").select("class_id", "text"), "texts")
-    links = write_table(_confirm(pairs, texts, percent), "confirmed")
-    rest = _candidates(members, connected(links), percent).join(pairs, ["a", "b"], "left_anti")
-    links = links.union(write_table(_confirm(rest, texts, percent), "confirmed"))
+    clusters = connected(_linked(crowded.join(bits, "sample"), percent)).withColumnRenamed("root", "bucket")
+
+    sizes = clusters.groupBy("bucket").agg(F.count("*").alias("size"))
+    gathered = clusters.join(sizes, "bucket").join(classes.select("class_id", "sample"), "class_id")
+    # Merged at every size: a broadcast for small inputs only would hide how the work grows.
+    texts = signed.select(F.col("row_id").alias("sample"), "bits", F.col("record.text").alias("text"))
+    links = _linked(texts.join(gathered.hint("merge"), "sample"), percent)
 
     roots = connected(links)
     grouped = classes.join(roots, "class_id", "left").withColumn("root", F.coalesce("root", "class_id"))
