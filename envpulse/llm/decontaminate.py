@@ -28,6 +28,7 @@ SHINGLE = 5
 K1, B = 1.2, 0.75
 BLOCK = 64
 END = 2**62
+RANGE = 4  # items whose greatest weights are added up together before a search
 
 
 def terms_of(text: bytes) -> list[bytes]:
@@ -101,7 +102,10 @@ class ItemIndex:
                 found[0].append(number)
                 found[1].append(weight / total)
         self.postings = [None, *(Postings(*found) for found in lists)]
-        self.most = np.array([0.0, *(postings.most for postings in self.postings[1:])])
+        # Per term, its greatest weight in each range of items.
+        self.ranges = np.zeros((len(lists) + 1, -(-len(texts) // RANGE)), np.float32)
+        for term, (numbers, weights) in enumerate(lists, 1):
+            np.maximum.at(self.ranges[term], np.array(numbers) // RANGE, weights)
 
     def search(self, terms: Iterable[int], threshold: float) -> list[tuple[int, float]]:
         """All items whose score for a set of terms reaches ``threshold``."""
@@ -150,12 +154,20 @@ class ItemIndex:
         if not words or not self.longest:
             return {}
         terms = np.fromiter(map(self.terms.get, words, [0] * len(words)), np.int32, len(words))
-        reach = np.append(0, np.cumsum(self.most[terms]))
         starts = np.arange(0, max(1, len(words) - self.longest), self.longest)
         ends = np.minimum(starts + 2 * self.longest, len(words))
+        # Each word lies in the passage that starts before it, and in the one before that.
+        place = np.arange(len(words)) // self.longest
+        inside = np.concatenate([place, place - 1]) * len(self.ranges) + np.tile(terms, 2)
+        inside = np.unique(inside[(np.tile(terms, 2) > 0) & (inside >= 0)])
+        owner, term = np.divmod(inside, len(self.ranges))
+        owner, first = np.unique(owner, return_index=True)
         found: dict[int, tuple[float, float, float]] = {}
-        # Where even the greatest weights of a passage's words fall short, the search would end at once.
-        for passage in np.flatnonzero(reach[ends] - reach[starts] >= threshold - 1e-9).tolist():
+        if not len(owner):
+            return found
+        # Only where some range of items can reach the threshold is there anything to search for.
+        reach = np.add.reduceat(self.ranges[term], first, axis=0).max(axis=1)
+        for passage in owner[(reach >= threshold - 1e-4) & (owner < len(starts))].tolist():
             start, end = int(starts[passage]), int(ends[passage])
             present = None
             for item, score in self.search(set(terms[start:end].tolist()) - {0}, threshold):
@@ -172,7 +184,7 @@ def _loaded(index: bytes) -> ItemIndex:
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.8, index_bytes: int = 32 << 20
+    docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.8, index_bytes: int = 256 << 10
 ) -> DataFrame:
     """Test items (``item_id``, ``question``, ``answer``) that documents contain.
 
