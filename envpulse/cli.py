@@ -1,6 +1,7 @@
 """Command-line runner for the named jobs.
 
     python -m envpulse list
+    python -m envpulse stream --servers HOST:PORT --topic NAME --out DIR [--offsets latest]
     python -m envpulse run JOB --data DIR [--out PATH] [--format parquet] [--show 20]
                            [--as-of now | 2026-03-02T08:00:00Z] [--lookback 10] [--sensor 1000]
 
@@ -18,6 +19,8 @@ import sys
 from envpulse.plans import dashboard, feed, history
 from envpulse.plans.params import REPORT, Snapshot
 from envpulse.session import build_session
+from envpulse.sources.broker import read_kafka_stream
+from envpulse.streaming import jobs as streaming_jobs
 from envpulse.streaming import replay
 
 MODULES = (dashboard, history, feed, replay)
@@ -36,6 +39,13 @@ def jobs() -> dict:
     return found
 
 
+def stream(servers: str, topic: str, out: str, offsets: str) -> None:
+    """Run the raw ingest and the window aggregate on a Kafka topic until one of them stops or fails."""
+    spark = build_session("envpulse-stream")
+    raw, agg = (read_kafka_stream(spark, servers, topic, offsets) for _ in range(2))
+    streaming_jobs.await_any(streaming_jobs.run_pipeline(raw, agg, out))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="envpulse")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -49,8 +59,16 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--as-of", default="now", help="UTC instant the dashboard slice ends at (default: now)")
     run.add_argument("--lookback", type=int, default=REPORT.lookback_minutes)
     run.add_argument("--sensor", type=int, default=None, help="one sensor id (default: all sensors)")
+    live = sub.add_parser("stream", help="run the live pipeline from Kafka into the reading and window tables")
+    live.add_argument("--servers", required=True, help="Kafka bootstrap servers")
+    live.add_argument("--topic", required=True)
+    live.add_argument("--out", required=True, help="folder for the tables and checkpoints")
+    live.add_argument("--offsets", default="latest", help="where a first start begins: latest or earliest")
     args = parser.parse_args(argv)
 
+    if args.command == "stream":
+        stream(args.servers, args.topic, args.out, args.offsets)
+        return 0
     table = jobs()
     if args.command == "list":
         for name, fn in sorted(table.items()):

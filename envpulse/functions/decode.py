@@ -23,80 +23,50 @@ EVENT_TIME_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 # wire format does not (it allows only "NaN", "Infinity" and "-Infinity").
 _EXTRA_INFINITY_SPELLINGS = r"(\+INF|-INF|\+Infinity)"
 
-# Anything other than a JSON string in a text field is rendered as raw JSON
-# text by Spark; these are the shapes such raw text can take (bare NaN and
-# infinity tokens come out wrapped in double quotes).
-_RAW_NON_STRING = r'^(-?[0-9].*|true|false|[\[{].*|"NaN"|"Infinity"|"-Infinity")$'
-
-
 def payload_text(value: Column) -> Column:
     """Broker payload bytes as UTF-8 text."""
     return value.cast("string")
 
 
-# White space JSON allows after a value.
-_JSON_WHITESPACE = " \t\n\r"
+# Numbers that Spark's JSON reader accepts but JSON and the wire format do not.
+_STRING_LITERAL = r'"(\\.|[^"\\])*"'
+_BAD_NUMBER = r"INF|\+Infinity"
 
 
-def object_text(text: Column) -> Column:
-    """The payload text when it can be one JSON object, else NULL.
+def only_wire_numbers(text: Column) -> Column:
+    """False when a bare ``INF``, ``+INF``, ``-INF`` or ``+Infinity`` stands outside the text's strings."""
+    suspect = text.contains("INF") | text.contains("+Infinity")
+    return ~suspect | ~F.regexp_replace(text, _STRING_LITERAL, "").rlike(_BAD_NUMBER)
 
-    Spark's JSON reader stops after the first value, so text trailing a
-    complete object (``{...} junk``) would otherwise decode as that object;
-    one object ends with ``}`` once trailing white space is removed.
-    """
-    tail = F.rtrim(text, F.lit(_JSON_WHITESPACE))
-    return F.when(tail.endswith("}"), text)
+
+# One record as the only element of a list, with a field after it: the field is
+# read only if the record's text ends where its object ends.
+RECORD_SCHEMA = T.StructType([
+    T.StructField(f.name, T.VariantType() if f.name == "device_type" else f.dataType) for f in WIRE_SCHEMA.fields
+])
+WRAPPED_SCHEMA = T.StructType([
+    T.StructField("records", T.ArrayType(RECORD_SCHEMA)), T.StructField("closed", T.IntegerType()),
+])
 
 
 def parse_payload(text: Column) -> Column:
-    """Parse one JSON reading into a struct with the fixed wire schema.
+    """Parse one JSON reading into a struct with the wire format's fields.
 
     Keys match case-sensitively and unknown keys are ignored. A field of the
     wrong JSON type is NULL while the other fields survive; a payload that is
-    not one JSON object (invalid, truncated or trailed JSON, arrays, scalars,
-    empty text) gives NULL in every field.
+    not exactly one JSON object (invalid, truncated or trailed JSON, several
+    objects, arrays, scalars, empty text) gives a NULL struct. ``device_type``
+    stays a variant, which remembers whether it was a JSON string.
     """
-    return F.from_json(object_text(text), WIRE_SCHEMA, JSON_OPTIONS)
+    wrapped = F.concat(F.lit('{"records":['), text, F.lit('],"closed":1}'))
+    parsed = F.array(F.from_json(wrapped, WRAPPED_SCHEMA, JSON_OPTIONS))
+    one = lambda p: F.when((p.closed == 1) & (F.size(p.records) == 1), F.get(p.records, F.lit(0)))
+    return F.when(only_wire_numbers(text), F.get(F.transform(parsed, one), F.lit(0)))
 
 
 def payload_object(text: Column) -> Column:
-    """The payload as a map of top-level keys to raw values; NULL unless it is one JSON object.
-
-    Bare NaN, Infinity and -Infinity tokens are accepted as numbers.
-    """
-    return F.from_json(object_text(text), "map<string,string>", JSON_OPTIONS)
-
-
-def is_json_object(text: Column) -> Column:
-    """True when the payload is one JSON object, false otherwise (never NULL)."""
-    return F.coalesce(payload_object(text).isNotNull(), F.lit(False))
-
-
-# Wire schema plus the column Spark fills with the raw text of a record it
-# could not convert completely (malformed JSON, a non-object, or a field of
-# the wrong JSON type).
-CHECKED_SCHEMA = T.StructType(WIRE_SCHEMA.fields + [T.StructField("_corrupt_record", T.StringType())])
-
-
-def parse_payload_checked(text: Column) -> Column:
-    """Like ``parse_payload``, plus ``_corrupt_record`` set when the record did not convert cleanly."""
-    opts = dict(JSON_OPTIONS, columnNameOfCorruptRecord="_corrupt_record")
-    return F.from_json(object_text(text), CHECKED_SCHEMA, opts)
-
-
-def object_flag(text: Column, checked: Column) -> Column:
-    """Whether the payload is one JSON object, from a checked parse.
-
-    A clean conversion proves it; only records the typed parse flagged are
-    parsed again as a generic object to tell a wrong-typed field (still an
-    object) from invalid JSON or a non-object.
-    """
-    return (
-        F.when(checked.isNull(), F.lit(False))
-        .when(checked.getField("_corrupt_record").isNull(), F.lit(True))
-        .otherwise(is_json_object(text))
-    )
+    """The payload's top-level keys and raw values as a map; bare NaN, Infinity and -Infinity count as numbers."""
+    return F.from_json(text, "map<string,string>", JSON_OPTIONS)
 
 
 def parse_event_time(text: Column) -> Column:
@@ -125,10 +95,9 @@ def _strict_measure(name: str, decoded: Column, text: Column) -> Column:
     ).otherwise(decoded)
 
 
-def _strict_text(name: str, decoded: Column, text: Column) -> Column:
-    """A text field holds only JSON strings; numbers, booleans, arrays and objects give NULL."""
-    as_string = '"' + name + r'"\s*:\s*"'
-    return F.when(decoded.rlike(_RAW_NON_STRING) & ~text.rlike(as_string), F.lit(None)).otherwise(decoded)
+def _strict_text(value: Column) -> Column:
+    """The text of a JSON string; numbers, booleans, arrays and objects give NULL."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
 def decoded_field(name: str, data: Column, text: Column) -> Column:
@@ -139,7 +108,7 @@ def decoded_field(name: str, data: Column, text: Column) -> Column:
     if name in MEASURES or name in ("location_x", "location_y"):
         return _strict_measure(name, field, text)
     if name == "device_type":
-        return _strict_text(name, field, text)
+        return _strict_text(field)
     return field
 
 

@@ -9,15 +9,13 @@ from envpulse.functions.decode import (
     decoded_field,
     decoded_fields,
     normalize_status,
-    object_flag,
     parse_event_time,
     parse_payload,
-    parse_payload_checked,
     payload_object,
     payload_text,
 )
 from envpulse.functions.numeric import not_finite
-from envpulse.functions.timeutil import seconds_between
+from envpulse.functions.timeutil import seconds_between, utc_date
 from envpulse.operators.ingest import one_parse, record_id
 from envpulse.operators.ordered import max_before
 from envpulse.schemas import DEVICE_TYPE_MAX_CHARS, MEASURES, VALID_STATUSES, WIRE_FIELDS
@@ -47,14 +45,14 @@ def inspect_payloads(messages: DataFrame, *broker_columns: str, with_keys: bool
     second parse of every payload, so it is only computed when asked for.
     """
     text = payload_text(F.col("value"))
-    parsed = messages.select(*broker_columns, text.alias("text"), parse_payload_checked(text).alias("data"))
+    parsed = messages.select(*broker_columns, text.alias("text"), parse_payload(text).alias("data"))
     cols = [*[F.col(c) for c in broker_columns], F.col("text"), F.col("data"),
-            object_flag(F.col("text"), F.col("data")).alias("is_object")]
+            F.col("data").isNotNull().alias("is_object")]
     if with_keys:
         # json_object_keys only scans keys, but rejects bare NaN/Infinity tokens;
         # such objects fall back to a generic parse.
         keys = F.coalesce(F.json_object_keys(F.col("text")), F.map_keys(payload_object(F.col("text"))))
-        cols.append(F.when(object_flag(F.col("text"), F.col("data")), keys).alias("keys"))
+        cols.append(F.when(F.col("data").isNotNull(), keys).alias("keys"))
     return one_parse(parsed, cols)
 
 
@@ -175,16 +173,16 @@ def late_records(messages: DataFrame, delay_seconds: int = 120, offset_block: in
     The watermark seen by a record is the largest event time among records
     strictly earlier in arrival order (broker time, partition, offset), minus
     the delay. Broker time has millisecond precision, so the order is
-    (minute, millisecond, partition, offset block, offset) and the running
+    (day, minute, millisecond, partition, offset block, offset) and the running
     maximum is computed level by level (``ordered.max_before``): even a burst
     of records in one millisecond of one partition is split into offset
     blocks of ``offset_block`` records.
     """
     arrival_ms = F.floor(F.unix_micros("arrival") / F.lit(1000))
     rows = event_times(messages).select(
-        "*", F.floor(arrival_ms / F.lit(60_000)).alias("_minute"), arrival_ms.alias("_ms"),
+        "*", utc_date(F.col("arrival")).alias("_day"), F.floor(arrival_ms / F.lit(60_000)).alias("_minute"), arrival_ms.alias("_ms"),
         F.floor(F.col("offset") / F.lit(int(offset_block))).alias("_block"))
-    seen = max_before(rows, "event_time", ["_minute", "_ms", "partition", "_block"], ["arrival", "offset"],
+    seen = max_before(rows, "event_time", ["_day", "_minute", "_ms", "partition", "_block"], ["arrival", "offset"],
                       name="_newest_before")
     watermark = F.timestamp_micros(F.unix_micros("_newest_before") - F.lit(int(delay_seconds) * 1_000_000))
     late = seen.withColumn("watermark", watermark).where(

@@ -56,3 +56,18 @@ def score_alerts(model: PipelineModel, prepared: DataFrame, threshold: float = 0
     return scored.select("id", "sensor_id", "timestamp", "status", F.col("label").cast("int").alias("actual_alert"),
                          prob.alias("alert_probability"),
                          (prob >= F.lit(threshold)).cast("int").alias("predicted_alert"))
+
+
+def score_held_out(prepared: DataFrame, parts: int = 64) -> DataFrame:
+    """Score every reading with a model that has not seen it.
+
+    Rows are halved by id hash. Bootstrap samples and split candidates depend on
+    how rows lie in partitions, so rows go by id hash into a fixed number of
+    them, in order: the same readings give the same scores however they are stored.
+    """
+    placed = prepared.repartition(parts, "id").sortWithinPartitions("id", "timestamp").persist()
+    half = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2))
+    first, second = placed.where(half == 0), placed.where(half == 1)
+    scored = score_alerts(fit_alert_model(second), first).union(score_alerts(fit_alert_model(first), second))
+    placed.unpersist()
+    return scored

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from envpulse.functions.numeric import is_finite, nan_to_null
 from envpulse.functions.text import fixed_point
-from envpulse.functions.timeutil import as_utc
+from envpulse.functions.timeutil import as_utc, utc_date
 from envpulse.operators.latest import newest_order
 from envpulse.operators.ordered import max_before
 
@@ -136,6 +136,8 @@ def correlation_matrix(df: DataFrame, metrics: list[str]) -> DataFrame:
     def corr(x: str, y: str, k: str) -> Column:
         n, sxy, sxx, syy = (F.col(f"{p}_{k}") for p in ("n", "sxy", "sxx", "syy"))
         defined = (n >= 2) & (sxx > 0) & (syy > 0)
+        # An infinite value leaves no finite moments, and no correlation.
+        defined = defined & is_finite(sxx) & is_finite(syy) & is_finite(sxy)
         value = F.lit(1.0) if x == y else F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0))
         return F.when(defined, value)
 
@@ -265,7 +267,7 @@ def status_transitions(readings: DataFrame, id_block: int = 65_536) -> DataFrame
 
     Readings are ordered by time, then id. The previous reading of each
     reading is the maximum of (time, id, status) over the sensor's earlier
-    readings, computed level by level (``ordered.max_before``) over second,
+    readings, computed level by level (``ordered.max_before``) over day, second,
     microsecond and id block, so neither a busy sensor id nor a large group of
     stored copies of one reading (same time) ends up in one task.
     """
@@ -273,9 +275,9 @@ def status_transitions(readings: DataFrame, id_block: int = 65_536) -> DataFrame
     rows = (readings.where(F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull())
             .select("sensor_id", "id", "status",
                     F.struct("timestamp", "id", "status").alias("_row"),
-                    F.floor(micros / F.lit(1_000_000)).alias("_second"), micros.alias("_micros"),
+                    utc_date(F.col("timestamp")).alias("_day"), F.floor(micros / F.lit(1_000_000)).alias("_second"), micros.alias("_micros"),
                     F.floor(F.col("id") / F.lit(int(id_block))).alias("_id_block")))
-    seen = max_before(rows, "_row", ["_second", "_micros", "_id_block"], ["id"], name="_previous",
+    seen = max_before(rows, "_row", ["_day", "_second", "_micros", "_id_block"], ["id"], name="_previous",
                       partition_by=["sensor_id"])
     changes = seen.select("sensor_id", F.col("_previous.status").alias("from_status"),
                           F.col("status").alias("to_status")).where(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from envpulse.functions.numeric import is_finite
 from envpulse.schemas import WINDOW_COLUMNS
 
 KEY = ("window_start", "sensor_id")
@@ -34,7 +35,7 @@ def upsert_windows(target: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def _same_value(a: Column, b: Column, rel_tol: float) -> Column:
-    """Equal within a relative tolerance; both NULL or both NaN also count as equal."""
+    """Equal, or finite and within a relative tolerance; both NULL or both NaN also count as equal."""
     close = F.abs(a - b) <= F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b))
     return (
         F.when(a.isNull() & b.isNull(), F.lit(True))
@@ -42,7 +43,7 @@ def _same_value(a: Column, b: Column, rel_tol: float) -> Column:
         .when(F.isnan(a) & F.isnan(b), F.lit(True))
         .when(F.isnan(a) | F.isnan(b), F.lit(False))
         .when(a == b, F.lit(True))
-        .otherwise(F.coalesce(close, F.lit(False)))
+        .otherwise(is_finite(a) & is_finite(b) & close)
     )
 
 

@@ -6,29 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from envpulse.operators import audit, encode, ingest, windows
 from envpulse.plans.params import WATERMARK_SECONDS, WINDOW_SIZE
-from envpulse.schemas import READING_COLUMNS
+from envpulse.schemas import READING_COLUMNS, READING_SCHEMA
 from envpulse.session import run_folder, use_utc
 from envpulse.sources import archive
 from envpulse.sources.broker import write_text
-from envpulse.sources.tables import MESSAGES, read_messages, read_readings, spread, table_path
+from envpulse.sources.tables import read_messages, read_readings
 
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return spread(read_messages(spark, data_dir), table_path(data_dir, MESSAGES))
+    return read_messages(spark, data_dir)
 
 
 def ingest_readings_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every broker record decoded into a typed, cleaned reading (batch backfill)."""
-    return ingest.ingest_readings(_messages(spark, data_dir))
+    """Every broker record decoded into a typed, cleaned reading and appended to a new reading table."""
+    return backfill_readings(spark, data_dir, run_folder(spark, "reading-table"))
 
 
 def backfill_readings(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
     """Decode every broker record and append the readings to the reading table at ``table_path``."""
     readings = ingest.ingest_readings(_messages(spark, data_dir))
     readings.write.mode("append").parquet(table_path)
-    return spark.read.parquet(table_path)
+    return spark.read.schema(READING_SCHEMA).parquet(table_path)
 
 
 def backfill_from_kafka(spark: SparkSession, servers: str, topic: str, table_path: str, **options: str) -> None:
@@ -50,9 +50,10 @@ def window_stats_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Broker records that cannot yield a usable reading, with the reason."""
-    bad, _ = audit.split_quarantine(_messages(spark, data_dir))
-    return bad
+    """Broker records that cannot yield a usable reading, with the reason; the others are ingested in the same pass."""
+    path = run_folder(spark, "quarantine")
+    ingest_with_quarantine(spark, data_dir, path)
+    return read_quarantined(spark, path)
 
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str, out_path: str) -> None:
@@ -106,14 +107,16 @@ def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored readings encoded as broker messages: (id, JSON value)."""
-    use_utc(spark)
-    return encode.encode_readings(read_readings(spark, data_dir))
+    """The stored readings as broker messages, published to a new text folder: (id, JSON value)."""
+    return publish_readings_to_folder(spark, data_dir, run_folder(spark, "published"))
 
 
-def publish_readings_to_folder(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Write the encoded readings without a key, one message per line, into a text folder."""
-    write_text(publish_readings(spark, data_dir), out_path)
+def publish_readings_to_folder(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Write the encoded readings without a key, one message per line, into a text folder; returns them with their ids."""
+    use_utc(spark)
+    messages = encode.encode_readings(read_readings(spark, data_dir))
+    write_text(messages, out_path)
+    return messages
 
 
 def archive_readings_by_date(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

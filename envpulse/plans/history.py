@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from envpulse.operators import classify, dedupe, fleet, ingest, merge, windows
 from envpulse.plans.params import LOW_BATTERY, REPORT, WINDOW_SIZE, Snapshot
-from envpulse.session import use_utc
-from envpulse.sources.tables import READINGS, read_readings, read_windows, spread, table_path
+from envpulse.session import run_folder, use_utc
+from envpulse.sources.tables import read_readings, read_windows
 
 READING_METRICS = ["temperature", "humidity", "co2_level", "battery_level"]
 
@@ -112,9 +112,16 @@ def top_warning_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.top_sensors(_windows(spark, data_dir), "warning_count", 10)
 
 
+def _rewritten(table: DataFrame, name: str) -> DataFrame:
+    """Write a table's new version into a folder of its own, since a job may not overwrite what it reads."""
+    path = run_folder(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reading table without the copies stored by retried micro-batches."""
-    return dedupe.dedupe_readings(_readings(spark, data_dir))
+    """Write the reading table without the copies stored by retried micro-batches; returns the new table."""
+    return _rewritten(dedupe.dedupe_readings(_readings(spark, data_dir)), "deduplicated-readings")
 
 
 def dedupe_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +130,9 @@ def dedupe_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_windows_from_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The window table after merging in the windows recomputed from the readings."""
+    """Merge the windows recomputed from the readings into the window table; returns the new table as written."""
     recomputed = windows.window_stats(_readings(spark, data_dir), WINDOW_SIZE)
-    return merge.upsert_windows(_windows(spark, data_dir), recomputed)
+    return _rewritten(merge.upsert_windows(_windows(spark, data_dir), recomputed), "merged-windows")
 
 
 def reconcile_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,14 +142,13 @@ def reconcile_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warning_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn warning and malfunction status from the measures of every stored reading and score every reading.
+    """Learn warning and malfunction status from the stored readings' measures and score every reading.
 
     A reading predicted as an alert that did not report one is an anomaly a
-    device failed to flag itself.
+    device failed to flag itself. Each half of the readings is scored by a
+    model fitted on the other half.
     """
-    prepared = classify.prepare(spread(_readings(spark, data_dir), table_path(data_dir, READINGS)))
-    model = classify.fit_alert_model(prepared)
-    return classify.score_alerts(model, prepared)
+    return classify.score_held_out(classify.prepare(_readings(spark, data_dir)))
 
 
 

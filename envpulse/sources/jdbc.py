@@ -40,8 +40,11 @@ def append_table(df: DataFrame, url: str, table: str, connection: dict[str, str]
 def batch_appender(url: str, table: str, connection: dict[str, str], batch_size: int = 10_000):
     """A ``foreachBatch`` function that appends each micro-batch to a table.
 
+    The database numbers its rows itself, in a 32-bit column that record ids
+    would not fit, so ``id`` is left out.
+
     At-least-once: a micro-batch retried after a failure is appended again.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_table(batch, url, table, connection, batch_size)
+        append_table(batch.drop("id"), url, table, connection, batch_size)
     return write

@@ -45,16 +45,3 @@ def local_file(path: str) -> str | None:
     elif local.startswith("file:"):
         local = local[len("file:"):]
     return local if os.path.isfile(local) else None
-
-
-def spread(df: DataFrame, path: str) -> DataFrame:
-    """Deal the rows of a table stored as one file over the session's task slots.
-
-    A table written as a single file with one large row group is read by a
-    single task; a round-robin repartition lets every core work on it. A
-    table stored as a folder (any sizable table) has many splits already and
-    is returned unchanged; the decision needs no extra file listing.
-    """
-    if local_file(path) is None:
-        return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from envpulse.operators import ingest, windows
 from envpulse.operators.latest import ALERT_LABELS
+from envpulse.sources.tables import READINGS, WINDOWS, table_path
 from envpulse.streaming.snapshots import snapshot_writer
 
 
@@ -139,16 +140,32 @@ def run_pipeline(raw_records: DataFrame, agg_records: DataFrame, root: str,
                  trigger: dict | None = None) -> list[StreamingQuery]:
     """Start the raw ingest and the window aggregate side by side, each with its own checkpoint.
 
-    Tables go to ``<root>/sensor_readings`` and ``<root>/window_stats``,
+    Tables go to ``<root>/sensor_readings.parquet`` and
+    ``<root>/window_stats.parquet``, where the dashboard and history jobs find
+    them when ``root`` is their data folder,
     checkpoints to ``<root>/_checkpoints/<query>``. Each query reads the feed
     itself, so either can restart or fall behind without holding the other.
     """
-    raw = start_ingest(raw_records, f"{root}/sensor_readings", f"{root}/_checkpoints/raw", trigger, None)
-    agg = start_window_stats(agg_records, f"{root}/window_stats", f"{root}/_checkpoints/agg",
+    raw = start_ingest(raw_records, table_path(root, READINGS), f"{root}/_checkpoints/raw", trigger, None)
+    agg = start_window_stats(agg_records, table_path(root, WINDOWS), f"{root}/_checkpoints/agg",
                              trigger=trigger, name=None)
     return [raw, agg]
 
 
+def await_all(queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Wait until all of ``queries`` have ended; when one fails, stop the others and raise its error."""
+    try:
+        while any(q.isActive for q in queries) and not any(q.exception() for q in queries):
+            next(q for q in queries if q.isActive).awaitTermination(poll_seconds)
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
+
+
 def await_any(queries: list[StreamingQuery], poll_seconds: float = 5.0) -> None:
     """Block until one of ``queries`` stops or fails, then stop the others (the pipeline runs as a unit).
 

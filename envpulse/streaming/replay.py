@@ -16,7 +16,7 @@ from envpulse.plans.params import WATERMARK_DELAY, WINDOW_SIZE
 from envpulse.schemas import READING_SCHEMA, WINDOW_SCHEMA
 from envpulse.session import run_folder, use_utc
 from envpulse.sources.broker import read_record_stream
-from envpulse.sources.tables import MESSAGES, table_path
+from envpulse.sources.tables import MESSAGES, read_readings, read_windows, table_path
 from envpulse.streaming import jobs
 from envpulse.streaming.snapshots import read_current
 
@@ -95,10 +95,8 @@ def run_ingest_and_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = run_folder(spark, "pipeline")
     queries = jobs.run_pipeline(_records(spark, data_dir), _records(spark, data_dir), run, ONCE)
-    for q in queries:
-        _finish(q)
-    raw = spark.read.schema(READING_SCHEMA).parquet(f"{run}/sensor_readings")
-    agg = spark.read.schema(WINDOW_SCHEMA).parquet(f"{run}/window_stats")
+    jobs.await_all(queries)
+    raw, agg = read_readings(spark, run), read_windows(spark, run)
     return (raw.select(F.lit("sensor_readings").alias("table")).unionByName(
         agg.select(F.lit("window_stats").alias("table")))
         .groupBy("table").agg(F.count(F.lit(1)).alias("rows")))

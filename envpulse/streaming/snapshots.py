@@ -1,36 +1,29 @@
-"""Current-state tables written once per micro-batch as snapshots in a ring of slots.
-
-A micro-batch writes the whole current table into slot ``batch id mod
-SLOTS`` (``<root>/slot=<n>``, overwriting what that slot held) and then
-records the batch id in ``<root>/_versions``. Readers take the highest
-recorded id and read its slot, so they never see a half-written snapshot, a
-retried batch rewrites the same slot with the same rows, and storage stays at
-``SLOTS`` copies of the table however long the stream runs. A reader must
-finish within ``SLOTS - 1`` micro-batches of starting.
+"""Current-state tables written whole after every micro-batch.
+
+Each micro-batch writes the table into a folder of its own and then records that
+folder in ``<root>/_versions``. Readers take the newest recorded one, so they
+never see a half-written table, and a table once opened stays readable while the
+stream goes on. Folders are never reused or removed here; delete those older than
+your longest-running reader with the storage's own retention rule.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-VERSIONS_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
-
 
-SLOTS = 3
-
-
-def _version_path(root: str, batch_id: int) -> str:
-    return f"{root}/slot={int(batch_id) % SLOTS}"
+VERSIONS_SCHEMA = "batch_id long, folder string"
 
 
 def write_snapshot(batch: DataFrame, batch_id: int, root: str) -> None:
     """Write one micro-batch's full current table, then record its version."""
-    batch.write.mode("overwrite").parquet(_version_path(root, batch_id))
-    spark = batch.sparkSession
-    spark.range(1).select(F.lit(int(batch_id)).cast("long").alias("batch_id")).write.mode("append").parquet(
-        f"{root}/_versions")
+    folder = f"batch-{int(batch_id):09d}-{uuid.uuid4().hex[:8]}"
+    batch.write.parquet(f"{root}/{folder}")
+    version = batch.sparkSession.range(1).select(F.lit(int(batch_id)).alias("batch_id"), F.lit(folder).alias("folder"))
+    version.write.mode("append").parquet(f"{root}/_versions")
 
 
 def snapshot_writer(root: str):
@@ -41,11 +34,12 @@ def snapshot_writer(root: str):
 
 
 def read_current(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The newest committed snapshot; an empty table when none is committed yet."""
+    """The newest committed snapshot; an empty table when none was ever committed, an error when one cannot be read."""
     try:
-        newest = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{root}/_versions").agg(F.max("batch_id")).first()[0]
-    except Exception:
-        return spark.createDataFrame([], schema)
-    if newest is None:
+        versions = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{root}/_versions")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_version_path(root, int(newest)))
+    newest = versions.agg(F.max(F.struct("batch_id", "folder")).alias("newest")).first().newest
+    return spark.read.schema(schema).parquet(f"{root}/{newest.folder}") if newest else spark.createDataFrame([], schema)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from envpulse.sources.broker import read_record_stream
 from envpulse.schemas import READING_SCHEMA, WINDOW_SCHEMA
 from envpulse.streaming import jobs
@@ -159,8 +161,8 @@ def test_pipeline_runs_both_queries_with_their_own_checkpoints(spark, tmp_path):
         q.awaitTermination()
     jobs.await_any(queries, poll_seconds=0.1)
     assert not any(q.isActive for q in queries)
-    assert spark.read.schema(READING_SCHEMA).parquet(f"{root}/sensor_readings").count() == 7
-    assert spark.read.schema(WINDOW_SCHEMA).parquet(f"{root}/window_stats").count() == 3
+    assert spark.read.schema(READING_SCHEMA).parquet(f"{root}/sensor_readings.parquet").count() == 7
+    assert spark.read.schema(WINDOW_SCHEMA).parquet(f"{root}/window_stats.parquet").count() == 3
     assert sorted(os.listdir(f"{root}/_checkpoints")) == ["agg", "raw"]
 
 
@@ -230,17 +232,59 @@ def test_micro_batch_writers_receive_every_reading_and_each_window_once(spark, t
     assert sorted(starts) == [norm(t(6, m))[1] for m in (0, 1, 3)]
 
 
-def test_current_state_keeps_at_most_three_snapshots(spark, tmp_path):
-    from envpulse.streaming.replay import TOTALS_SCHEMA
+def test_an_open_snapshot_outlives_ten_more_batches(spark, tmp_path):
+    from envpulse.streaming.snapshots import write_snapshot
 
-    feed = stage(spark, tmp_path, BATCHES)
-    root, ckpt = str(tmp_path / "totals"), str(tmp_path / "ckpt")
-    q = jobs.start_warning_totals(read_record_stream(spark, feed, 1), root, ckpt, ONCE, None)
-    q.awaitTermination()
-    assert len(q.recentProgress) >= 5
-    assert len([d for d in os.listdir(root) if d.startswith("slot=")]) == 3
-    (r,) = read_current(spark, root, TOTALS_SCHEMA).collect()
-    assert (r.sensor_id, r.records) == (1, 7)
+    root = str(tmp_path / "state")
+    assert read_current(spark, root, "n long").count() == 0
+    write_snapshot(spark.range(7).toDF("n"), 0, root)
+    opened = read_current(spark, root, "n long")
+    for batch in range(1, 11):
+        write_snapshot(spark.range(batch).toDF("n"), batch, root)
+    assert opened.count() == 7
+    assert read_current(spark, root, "n long").count() == 10
+
+
+def test_a_damaged_version_record_is_an_error(spark, tmp_path):
+    from envpulse.streaming.snapshots import write_snapshot
+
+    root = tmp_path / "state"
+    write_snapshot(spark.range(7).toDF("n"), 0, str(root))
+    # Deliberately corrupted for the test.
+    for file in (root / "_versions").glob("part-*"):
+        (root / "_versions" / f".{file.name}.crc").write_bytes(b"")
+        file.write_bytes(b"junk")
+    with pytest.raises(Exception):
+        read_current(spark, str(root), "n long")
+
+
+def test_dashboard_jobs_read_what_the_pipeline_writes(spark, tmp_path):
+    from envpulse.plans import dashboard, feed
+    from envpulse.plans.params import Snapshot
+    from envpulse.sources import archive
+    from envpulse.sources.tables import read_readings
+
+    source, root = stage(spark, tmp_path, BATCHES), str(tmp_path / "tables")
+    jobs.await_all(jobs.run_pipeline(read_record_stream(spark, source, 1), read_record_stream(spark, source, 1), root, ONCE))
+    snap = Snapshot("2026-03-02T06:10:30Z", 20, None)
+    assert dashboard.recent_readings(spark, root, snap).count() == 7
+    assert dashboard.trend_view(spark, root, snap).count() > 0
+    dated = str(tmp_path / "dated")
+    archive.write_archive(read_readings(spark, root), f"{dated}/sensor_readings.parquet")
+    assert dashboard.recent_readings(spark, dated, snap).count() == 7
+
+
+def test_a_failed_query_stops_its_sibling(spark, tmp_path):
+    source = stage(spark, tmp_path, BATCHES)
+
+    def fail(batch, batch_id):
+        raise ValueError("made to fail")
+
+    lasting = jobs.start_ingest(read_record_stream(spark, source, 1), str(tmp_path / "t"), str(tmp_path / "c1"), None, None)
+    failing = jobs.start_ingest_foreach(read_record_stream(spark, source, 1), fail, str(tmp_path / "c2"), None, None)
+    with pytest.raises(Exception, match="made to fail"):
+        jobs.await_all([lasting, failing])
+    assert not lasting.isActive
 
 
 def test_streaming_ingest_with_quarantine_matches_batch(spark, tmp_path):
