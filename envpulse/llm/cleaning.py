@@ -7,6 +7,8 @@ went that way, or if it fails the basic checks of length and repetition.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,12 @@ def words_of(text: Column) -> Column:
 
 def count_of(text: Column, characters: str) -> Column:
     """How many of a text's characters are among ``characters``."""
-    return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
+    return F.length(F.regexp_replace(text, f"[^{re.escape(characters)}]+", "")).cast("long")
+
+
+def capitals_of(text: Column) -> Column:
+    """How many capital letters a text has."""
+    return F.length(F.regexp_replace(text, r"[^\p{Lu}]+", ""))
 
 
 def repeated_words(words: Column) -> Column:
@@ -72,9 +79,9 @@ def repeated_lines(text: Column) -> Column:
 def good_line(line: Column) -> Column:
     """Whether a line stays: blank, or neither symbols, shouting, navigation nor boilerplate."""
     length = F.length(line)
-    letters = F.length(F.regexp_replace(line, r"[^\p{L}]", ""))
-    capitals = F.length(F.regexp_replace(line, r"[^\p{Lu}]", ""))
-    punctuation = (count_of(line, SYMBOLS + "!?") <= 0.05 * length) & ((capitals <= 0.5 * letters) | (letters < 20))
+    letters = F.length(F.regexp_replace(line, r"[^\p{L}]+", ""))
+    calm = bind(letters, lambda letters: (letters < 20) | (capitals_of(line) <= 0.5 * letters))
+    punctuation = (count_of(line, SYMBOLS + "!?") <= 0.05 * length) & calm
     navigation = count_of(line, "|>") >= 3
     low = F.lower(line)
     boilerplate = F.lit(False)
@@ -96,20 +103,22 @@ def judge(docs: DataFrame) -> DataFrame:
     Null texts count as empty; texts with few words fail, so empty ones go.
     """
     text = F.coalesce("record.text", F.lit(""))
-    counted = docs.select(F.struct("*").alias("record")).select(
-        "record",
+    counts = F.struct(
         bind(words_of(text), lambda words: F.struct(
-            F.size(words).cast("long").alias("n_words"), repeated_words(words).alias("n_repeat_words")
+            F.size(words).cast("long").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            repeated_words(words).alias("n_repeat_words"),
         )).alias("words"),
-        (F.length(text) - count_of(text, SPACE)).cast("long").alias("word_chars"),
         count_of(text, SYMBOLS).alias("n_symbols"),
         repeated_lines(text).alias("n_dup_lines"),
         clean_lines(text).alias("cleaned"),
     )
+    # Filters on the result of a generator stay above it, so they never repeat this work.
+    counted = docs.select(F.struct("*").alias("record")).select("record", F.inline(F.array(counts)))
     n_words, n_repeat = F.col("words.n_words"), F.col("words.n_repeat_words")
     failed = (n_words < MIN_WORDS) | (100 * n_repeat > MAX_REPEATED * n_words)
     lost = F.length(text) - F.length("cleaned")
     return counted.select(
-        "record", n_words.alias("n_words"), "word_chars", "n_symbols", "n_dup_lines", n_repeat.alias("n_repeat_words"),
+        "record", n_words.alias("n_words"), "words.word_chars", "n_symbols", "n_dup_lines", n_repeat.alias("n_repeat_words"),
         failed.alias("base_failed"), (~failed & (lost <= MAX_LOST * F.length(text))).alias("kept"), "cleaned",
     )
