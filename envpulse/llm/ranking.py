@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from envpulse.llm.cleaning import bind, count_of, words_of
+from envpulse.llm.cleaning import bind, capitals_of, count_of, words_of
 
 THRESHOLD = 0.3
 TRAINING_ROWS = 10_000
@@ -25,22 +25,25 @@ def features(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     length = F.greatest(F.length(text), F.lit(1))
     share = lambda count, most: F.least(count / length / most, F.lit(1.0))
-    capitals = F.length(F.regexp_replace(text, r"[^\p{Lu}]", ""))
-    digits = count_of(text, "0123456789")
 
     def of_words(words: Column) -> Column:
         count = F.greatest(F.size(words), F.lit(1))
-        distinct = F.size(F.array_distinct(words)) / count
-        return F.array(distinct, F.log1p(F.size(words)) / 10, distinct * F.log1p(F.size(words)) / 10)
-
-    shares = F.array(
-        share(count_of(text, "#*$%&"), 0.02), share(count_of(text, "#*$%&"), 0.2),
-        share(count_of(text, "|<>"), 0.02), share(count_of(text, "|<>"), 0.2),
-        share(count_of(text, "!?"), 0.02), share(count_of(text, "!?"), 0.2),
-        share(capitals, 0.1), share(capitals, 1.0), share(digits, 0.1),
-        share(count_of(text, ".,;:"), 0.1), share(count_of(text, "\n"), 0.05),
-    )
-    return F.transform(F.concat(shares, bind(words_of(text), of_words)), lambda value: value.cast("double"))
+        size = F.log1p(F.size(words))
+        return bind(F.size(F.array_distinct(words)) / count, lambda distinct: F.array(distinct, size / 10, distinct * size / 10))
+
+    def of_marks(marks: Column) -> Column:
+        return F.array(
+            share(count_of(marks, "#*$%&"), 0.02), share(count_of(marks, "#*$%&"), 0.2),
+            share(count_of(marks, "|<>"), 0.02), share(count_of(marks, "|<>"), 0.2),
+            share(count_of(marks, "!?"), 0.02), share(count_of(marks, "!?"), 0.2),
+            share(capitals_of(marks), 0.1), share(capitals_of(marks), 1.0), share(count_of(marks, "0123456789"), 0.1),
+            share(count_of(marks, ".,;:"), 0.1), share(count_of(marks, "\n"), 0.05),
+        )
+
+    # One pass over the text leaves the few characters that are counted.
+    marks = F.regexp_replace(text, r"[^\p{Lu}0-9#*$%&|<>!?.,;:\n]+", "")
+    values = F.concat(bind(marks, of_marks), bind(words_of(text), of_words))
+    return F.transform(values, lambda value: value.cast("double"))
 
 
 def fit_pairwise(values: np.ndarray, good: np.ndarray, pairs: int = PAIRS, seed: int = 0) -> np.ndarray:
