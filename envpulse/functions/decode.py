@@ -44,9 +44,17 @@ def only_wire_numbers(text: Column) -> Column:
 RECORD_SCHEMA = T.StructType([
     T.StructField(f.name, T.VariantType() if f.name == "device_type" else f.dataType) for f in WIRE_SCHEMA.fields
 ])
-WRAPPED_SCHEMA = T.StructType([
-    T.StructField("records", T.ArrayType(RECORD_SCHEMA)), T.StructField("closed", T.IntegerType()),
-])
+
+
+def _one_object(text: Column, object_type: T.DataType) -> Column:
+    """The text as a value of ``object_type`` if it is exactly one JSON object, else NULL."""
+    wrapped = F.concat(F.lit('{"records":['), text, F.lit('],"closed":1}'))
+    schema = T.StructType([
+        T.StructField("records", T.ArrayType(object_type)), T.StructField("closed", T.IntegerType()),
+    ])
+    parsed = F.array(F.from_json(wrapped, schema, JSON_OPTIONS))
+    one = lambda p: F.when((p.closed == 1) & (F.size(p.records) == 1), F.get(p.records, F.lit(0)))
+    return F.when(only_wire_numbers(text), F.get(F.transform(parsed, one), F.lit(0)))
 
 
 def parse_payload(text: Column) -> Column:
@@ -58,10 +66,30 @@ def parse_payload(text: Column) -> Column:
     objects, arrays, scalars, empty text) gives a NULL struct. ``device_type``
     stays a variant, which remembers whether it was a JSON string.
     """
-    wrapped = F.concat(F.lit('{"records":['), text, F.lit('],"closed":1}'))
-    parsed = F.array(F.from_json(wrapped, WRAPPED_SCHEMA, JSON_OPTIONS))
-    one = lambda p: F.when((p.closed == 1) & (F.size(p.records) == 1), F.get(p.records, F.lit(0)))
-    return F.when(only_wire_numbers(text), F.get(F.transform(parsed, one), F.lit(0)))
+    return _one_object(text, RECORD_SCHEMA)
+
+
+def payload_values(text: Column) -> Column:
+    """The top-level keys and values of exactly one JSON object as a map of variants, else NULL.
+
+    A key repeated in the text is repeated in the map, in the same order.
+    """
+    return _one_object(text, T.MapType(T.StringType(), T.VariantType()))
+
+
+def json_type(value: Column, raw: Column) -> Column:
+    """The JSON type of a variant: string, integer, float, boolean, object, array or null.
+
+    ``raw`` is the value as ``payload_object`` gives it. It tells a whole number
+    written with a fraction (``2.0``) from an integer too large for 64 bits.
+    """
+    kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    simple = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "BIGINT": "integer"}
+    named = None
+    for spark_name, name in simple.items():
+        named = (F if named is None else named).when(kind == spark_name, F.lit(name))
+    return (named.when(kind.startswith("OBJECT"), F.lit("object")).when(kind.startswith("ARRAY"), F.lit("array"))
+            .when(raw.rlike("^-?[0-9]+$"), F.lit("integer")).otherwise(F.lit("float")))
 
 
 def payload_object(text: Column) -> Column:

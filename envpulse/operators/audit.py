@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from envpulse.functions.decode import (
     decoded_field,
     decoded_fields,
+    json_type,
     normalize_status,
     parse_event_time,
     parse_payload,
     payload_object,
     payload_text,
+    payload_values,
 )
 from envpulse.functions.numeric import not_finite
 from envpulse.functions.timeutil import seconds_between, utc_date
@@ -156,41 +158,88 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
 
 
 def event_times(messages: DataFrame) -> DataFrame:
-    """partition, offset, arrival (broker time), decoded sensor_id and event_time per record."""
+    """topic, partition, offset, arrival (broker time), decoded sensor_id, status and event_time per record."""
     text = payload_text(F.col("value"))
-    parsed = messages.select("partition", "offset", F.col("timestamp").alias("arrival"),
+    parsed = messages.select("topic", "partition", "offset", F.col("timestamp").alias("arrival"),
                              parse_payload(text).alias("data"))
     return one_parse(parsed, [
-        F.col("partition"), F.col("offset"), F.col("arrival"),
+        F.col("topic"), F.col("partition"), F.col("offset"), F.col("arrival"),
         F.col("data.sensor_id").alias("sensor_id"),
+        normalize_status(F.col("data.status")).alias("status"),
         parse_event_time(F.col("data.timestamp")).alias("event_time"),
     ])
 
 
-def late_records(messages: DataFrame, delay_seconds: int = 120, offset_block: int = 65_536) -> DataFrame:
-    """Records that reach the broker behind the event-time watermark.
+def with_watermark(times: DataFrame, delay_seconds: int = 120, offset_block: int = 65_536) -> DataFrame:
+    """Add ``watermark``, the event-time watermark that each record meets on arrival; NULL before any event time.
 
-    The watermark seen by a record is the largest event time among records
-    strictly earlier in arrival order (broker time, partition, offset), minus
-    the delay. Broker time has millisecond precision, so the order is
-    (day, minute, millisecond, partition, offset block, offset) and the running
-    maximum is computed level by level (``ordered.max_before``): even a burst
-    of records in one millisecond of one partition is split into offset
-    blocks of ``offset_block`` records.
+    ``times`` comes from ``event_times``. The watermark is the largest event
+    time among records strictly earlier in arrival order (broker time,
+    partition, offset, topic), minus the delay. Broker time has millisecond
+    precision, so the order is (day, minute, millisecond, partition, offset
+    block, offset) and the running maximum is computed level by level
+    (``ordered.max_before``): even a burst of records in one millisecond of one
+    partition is split into offset blocks of ``offset_block`` records.
     """
     arrival_ms = F.floor(F.unix_micros("arrival") / F.lit(1000))
-    rows = event_times(messages).select(
-        "*", utc_date(F.col("arrival")).alias("_day"), F.floor(arrival_ms / F.lit(60_000)).alias("_minute"), arrival_ms.alias("_ms"),
-        F.floor(F.col("offset") / F.lit(int(offset_block))).alias("_block"))
-    seen = max_before(rows, "event_time", ["_day", "_minute", "_ms", "partition", "_block"], ["arrival", "offset"],
-                      name="_newest_before")
+    rows = times.select(
+        "*", utc_date(F.col("arrival")).alias("_day"), F.floor(arrival_ms / F.lit(60_000)).alias("_minute"),
+        arrival_ms.alias("_ms"), F.floor(F.col("offset") / F.lit(int(offset_block))).alias("_block"))
+    seen = max_before(rows, "event_time", ["_day", "_minute", "_ms", "partition", "_block"],
+                      ["arrival", "offset", "topic"], name="_newest_before")
     watermark = F.timestamp_micros(F.unix_micros("_newest_before") - F.lit(int(delay_seconds) * 1_000_000))
-    late = seen.withColumn("watermark", watermark).where(
+    return seen.select(*times.columns, watermark.alias("watermark"))
+
+
+def late_records(messages: DataFrame, delay_seconds: int = 120) -> DataFrame:
+    """Records that reach the broker behind the event-time watermark (``with_watermark``)."""
+    late = with_watermark(event_times(messages), delay_seconds).where(
         F.col("event_time").isNotNull() & F.col("watermark").isNotNull() & (F.col("event_time") <= F.col("watermark")))
     return late.select("partition", "offset", "sensor_id", "event_time", "arrival", "watermark",
                        seconds_between(F.col("watermark"), F.col("event_time")).alias("behind_seconds"))
 
 
+def lost_by_window(messages: DataFrame, delay_seconds: int = 120) -> DataFrame:
+    """Per one-minute window and sensor with lost readings: how many it holds and how many came after it closed.
+
+    A reading is lost when the watermark it meets has reached its window's end.
+    A reading behind the watermark whose window is still open counts in full.
+    """
+    timed = with_watermark(event_times(messages).where(F.col("event_time").isNotNull()), delay_seconds)
+    grouped = timed.select(F.window("event_time", "1 minute").alias("window"), "sensor_id", "status", "watermark")
+    lost = F.coalesce(F.col("window.end") <= F.col("watermark"), F.lit(False))
+    counts = grouped.withColumn("_lost", lost).groupBy("window", "sensor_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if("_lost").alias("lost_readings"),
+        F.count_if(F.col("_lost") & (F.col("status") == "warning")).alias("lost_warnings"),
+        F.count_if(F.col("_lost") & (F.col("status") == "malfunction")).alias("lost_malfunctions"),
+    )
+    return counts.where("lost_readings > 0").select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "sensor_id",
+        "readings", "lost_readings", "lost_warnings", "lost_malfunctions")
+
+
+def field_profile(messages: DataFrame) -> DataFrame:
+    """Every top-level payload key with its JSON types: records, first and last arrival, and whether it is decoded.
+
+    Only records holding exactly one JSON object count. Keys are compared
+    exactly; of a key repeated inside one object the last value counts.
+    """
+    text = payload_text(F.col("value"))
+    parsed = messages.select("timestamp", payload_values(text).alias("values"), payload_object(text).alias("raw"))
+    keys = F.map_keys("values")
+    entries = F.arrays_zip(keys.alias("field"), F.map_values("values").alias("value"), F.map_values("raw").alias("raw"))
+    last = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["field"]))
+    once = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
+    fields = parsed.select("timestamp", F.inline(once)).select(
+        "field", json_type(F.col("value"), F.col("raw")).alias("json_type"), "timestamp")
+    return fields.groupBy("field", "json_type").agg(
+        F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    ).select("field", "json_type", "records", F.col("field").isin(*WIRE_FIELDS).alias("in_schema"),
+             "first_seen", "last_seen")
+
+
 def fast_clock_sensors(messages: DataFrame, lead_seconds: float = 60.0) -> DataFrame:
     """Sensors with records stamped more than ``lead_seconds`` ahead of broker arrival."""
     t = event_times(messages).where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())

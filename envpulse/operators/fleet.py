@@ -283,3 +283,22 @@ def status_transitions(readings: DataFrame, id_block: int = 65_536) -> DataFrame
                           F.col("status").alias("to_status")).where(
         F.col("_previous").isNotNull() & ~F.col("_previous.status").eqNullSafe(F.col("status")))
     return changes.groupBy("sensor_id", "from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
+
+
+def recent_state(readings: DataFrame, windows: DataFrame) -> DataFrame:
+    """One row per sensor in either slice: its readings, last time and battery sum, and its windows' counts and means.
+
+    A sensor missing from one slice has zero rows there and NULL for the slice's other columns.
+    """
+    known = F.col("sensor_id").isNotNull()
+    raw = readings.where(known).groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("readings"), F.max("timestamp").alias("last_seen"),
+        F.sum(nan_to_null(F.col("battery_level"))).alias("battery_sum"))
+    means = ["avg_temp", "avg_humidity", "avg_co2", "avg_battery"]
+    agg = windows.where(known).groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("windows"), F.sum("warning_count").alias("warning_count"),
+        F.sum("malfunction_count").alias("malfunction_count"),
+        *[F.avg(nan_to_null(F.col(m))).alias(m) for m in means])
+    return raw.join(agg, "sensor_id", "full_outer").select(
+        "sensor_id", F.coalesce("readings", F.lit(0)).alias("readings"), "last_seen", "battery_sum",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("windows", "warning_count", "malfunction_count")], *means)

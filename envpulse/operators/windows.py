@@ -44,6 +44,18 @@ def window_stats(readings: DataFrame, size: str = "1 minute", time_col: str = "t
     return flatten_window(grouped.agg(*window_aggregates()))
 
 
+def window_stats_by_location(readings: DataFrame, size: str = "1 minute") -> DataFrame:
+    """One row per (tumbling window, sensor_id, reported position) holding at least one reading.
+
+    Devices that share a sensor id stay apart. Positions are compared exactly;
+    readings without an id or a position keep rows of their own.
+    """
+    keys = ["sensor_id", "location_x", "location_y"]
+    grouped = readings.groupBy(F.window("timestamp", size).alias("window"), *keys).agg(*window_aggregates())
+    return grouped.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                          *keys, *WINDOW_COLUMNS[3:])
+
+
 def window_reading_counts(readings: DataFrame, size: str = "1 minute") -> DataFrame:
     """Number of readings per (tumbling window, sensor_id), the count the window table lacks."""
     grouped = readings.groupBy(F.window("timestamp", size).alias("window"), "sensor_id")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from envpulse.operators import audit, encode, ingest, windows
 from envpulse.plans.params import WATERMARK_SECONDS, WINDOW_SIZE
 from envpulse.schemas import READING_COLUMNS, READING_SCHEMA
-from envpulse.session import run_folder, use_utc
+from envpulse.session import prepare_decoding, run_folder, use_utc
 from envpulse.sources import archive
 from envpulse.sources.broker import write_text
 from envpulse.sources.tables import read_messages, read_readings
@@ -15,7 +15,7 @@ from envpulse.sources.tables import read_messages, read_readings
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_decoding(spark)
     return read_messages(spark, data_dir)
 
 
@@ -39,7 +39,7 @@ def backfill_from_kafka(spark: SparkSession, servers: str, topic: str, table_pat
     """
     from envpulse.sources.broker import read_kafka_batch
 
-    use_utc(spark)
+    prepare_decoding(spark)
     ingest.ingest_readings(read_kafka_batch(spark, servers, topic, **options)).write.mode("append").parquet(table_path)
 
 
@@ -91,6 +91,16 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.late_records(_messages(spark, data_dir), WATERMARK_SECONDS)
 
 
+def late_windows_lost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows left incomplete by readings that arrive after they closed, with the number and status of those lost."""
+    return audit.lost_by_window(_messages(spark, data_dir), WATERMARK_SECONDS)
+
+
+def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key found in the payloads with its JSON types and counts, to notice new, renamed or retyped fields."""
+    return audit.field_profile(_messages(spark, data_dir))
+
+
 def fast_clock_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors whose event times run more than a minute ahead of broker arrival."""
     return audit.fast_clock_sensors(_messages(spark, data_dir))

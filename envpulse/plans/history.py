@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from envpulse.operators import classify, dedupe, fleet, ingest, merge, windows
+from envpulse.operators import classify, dedupe, devices, fleet, ingest, merge, windows
 from envpulse.plans.params import LOW_BATTERY, REPORT, WINDOW_SIZE, Snapshot
 from envpulse.session import run_folder, use_utc
 from envpulse.sources.tables import read_readings, read_windows
@@ -27,6 +27,11 @@ def window_stats_from_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.window_stats(_readings(spark, data_dir), WINDOW_SIZE)
 
 
+def window_stats_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute window statistics per sensor and reported position, for ids that several devices share."""
+    return windows.window_stats_by_location(_readings(spark, data_dir), WINDOW_SIZE)
+
+
 def hourly_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sensor hourly window statistics from the stored readings."""
     return windows.window_stats(_readings(spark, data_dir), "1 hour")
@@ -151,7 +156,6 @@ def warning_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.score_held_out(classify.prepare(_readings(spark, data_dir)))
 
 
-
 def sensor_silence_gaps(spark: SparkSession, data_dir: str, threshold_minutes: int = 5) -> DataFrame:
     """Per sensor, the periods of more than five minutes between consecutive stored readings.
 
@@ -164,3 +168,13 @@ def sensor_silence_gaps(spark: SparkSession, data_dir: str, threshold_minutes: i
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, the number of changes between each pair of statuses in event-time order (flapping sensors)."""
     return fleet.status_transitions(_readings(spark, data_dir))
+
+
+def alert_incidents(spark: SparkSession, data_dir: str, gap_minutes: int = 5) -> DataFrame:
+    """Each device's warnings and malfunctions joined into incidents, with start, end and peak values."""
+    return devices.alert_incidents(_readings(spark, data_dir), gap_minutes)
+
+
+def neighbour_calibration_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's measures against those of the other devices in its area at the same minutes."""
+    return devices.compare_with_neighbours(_readings(spark, data_dir))

@@ -17,6 +17,12 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def prepare_decoding(spark: SparkSession) -> None:
+    """Settings for jobs that decode payloads: UTC, and JSON objects that repeat a key stay readable."""
+    use_utc(spark)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 # Streaming state (open windows, per-sensor current rows) kept in RocksDB on
 # local disk rather than on the JVM heap, so state can outgrow executor memory.
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,6 +39,7 @@ def build_session(app_name: str = "envpulse", master: str | None = None) -> Spar
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from envpulse.plans.params import WATERMARK_DELAY, WINDOW_SIZE
+from envpulse.operators import fleet, slices
+from envpulse.plans.params import FLEET_REPORT, WATERMARK_DELAY, WINDOW_SIZE, Snapshot
 from envpulse.schemas import READING_SCHEMA, WINDOW_SCHEMA
-from envpulse.session import run_folder, use_utc
+from envpulse.session import prepare_decoding, run_folder
 from envpulse.sources.broker import read_record_stream
 from envpulse.sources.tables import MESSAGES, read_readings, read_windows, table_path
 from envpulse.streaming import jobs
@@ -41,7 +42,7 @@ TOTALS_SCHEMA = T.StructType([
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_decoding(spark)
     return read_record_stream(spark, table_path(data_dir, MESSAGES))
 
 
@@ -87,15 +88,27 @@ def warning_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, f"{run}/table", TOTALS_SCHEMA)
 
 
+def _run_pipeline(spark: SparkSession, data_dir: str) -> str:
+    """Stream every record into new reading and window tables; returns the data folder that holds them."""
+    run = run_folder(spark, "pipeline")
+    jobs.await_all(jobs.run_pipeline(_records(spark, data_dir), _records(spark, data_dir), run, ONCE))
+    return run
+
+
+def dashboard_from_messages(spark: SparkSession, data_dir: str, snap: Snapshot = FLEET_REPORT) -> DataFrame:
+    """Stream the records into the reading and window tables, then show each sensor's recent state from those tables."""
+    run = _run_pipeline(spark, data_dir)
+    return fleet.recent_state(slices.recent_readings(read_readings(spark, run), snap.cutoff),
+                              slices.recent_windows(read_windows(spark, run), snap.cutoff))
+
+
 def run_ingest_and_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the raw ingest and the window aggregate side by side on one feed, each with its own checkpoint.
 
     Returns one row per output table with its row count once both queries
     have processed every available record.
     """
-    run = run_folder(spark, "pipeline")
-    queries = jobs.run_pipeline(_records(spark, data_dir), _records(spark, data_dir), run, ONCE)
-    jobs.await_all(queries)
+    run = _run_pipeline(spark, data_dir)
     raw, agg = read_readings(spark, run), read_windows(spark, run)
     return (raw.select(F.lit("sensor_readings").alias("table")).unionByName(
         agg.select(F.lit("window_stats").alias("table")))

@@ -8,7 +8,9 @@ import io
 
 import pytest
 
+from envpulse.operators.ingest import ingest_readings
 from envpulse.plans import dashboard, feed, history
+from envpulse.sources.tables import read_messages
 from tests.conftest import sf_dir
 
 # Jobs that write output while they run are exercised elsewhere.
@@ -62,10 +64,16 @@ def test_scans_read_only_the_needed_columns(spark):
     assert "ReadSchema: struct<timestamp:timestamp,sensor_id:int,battery_level:double>" in plan
 
 
-@pytest.mark.parametrize("name", ["ingest_readings_batch", "window_stats_from_messages", "fast_clock_sensors",
-                                  "arrival_delay_quantiles"])
+@pytest.mark.parametrize("name", ["window_stats_from_messages", "fast_clock_sensors", "arrival_delay_quantiles"])
 def test_each_payload_is_parsed_once(spark, name):
-    plan = plan_text(getattr(feed, name)(spark, sf_dir("sf0.001")))
+    assert_parsed_once(getattr(feed, name)(spark, sf_dir("sf0.001")))
+
+
+def test_the_backfill_parses_each_payload_once(spark):
+    assert_parsed_once(ingest_readings(read_messages(spark, sf_dir("sf0.001"))))
+
+
+def assert_parsed_once(df) -> None:
+    plan = plan_text(df)
     physical = plan.split("\n\n(")[0]
-    details = plan[len(physical):]
-    assert details.count("from_json(") == 1, name
+    assert plan[len(physical):].count("from_json(") == 1
