@@ -4,8 +4,8 @@ The test items form an inverted index with BM25 weights, each item's scaled to
 sum to 1, so a passage's score says which share of an item's weight it carries.
 Every passage of every document queries the index. Block-max WAND skips items
 whose blocks cannot reach the threshold and returns all that do; a hit counts
-only if the passage also has the item's question and its answer in long runs of
-words.
+only if the passage also has the item's question and its answer, word for word
+or with a few words changed.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ SHINGLE = 5
 K1, B = 1.2, 0.75
 BLOCK = 64
 END = 2**62
+NEAR = 4  # words that may stand between a question and its answer if the answer is changed
 RANGE = 4  # items whose greatest weights are added up together before a search
 
 
@@ -41,6 +42,50 @@ def shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return {tuple(words[at:at + SHINGLE]) for at in range(max(1, len(words) - SHINGLE + 1))} if words else set()
 
 
+def best_place(part: list[bytes], words: list[bytes]) -> tuple[int, int]:
+    """Where ``words`` come closest to ``part``: how many words differ there (replaced, added or left out), and its end.
+
+    Myers' bit-parallel search: the bits are the columns of the edit distance
+    table, so each word costs a few operations on whole numbers.
+    """
+    places: dict[bytes, int] = {}
+    for at, word in enumerate(part):
+        places[word] = places.get(word, 0) | 1 << at
+    every, last = (1 << len(part)) - 1, 1 << len(part) >> 1
+    up, down, differ = every, 0, len(part)
+    best = differ, 0
+    for end, word in enumerate(words, 1):
+        same = places.get(word, 0)
+        across = ((same & up) + up ^ up) | same
+        more, less = down | every & ~(across | up), up & across
+        differ += bool(more & last) - bool(less & last)
+        more, less, same = more << 1 & every, less << 1 & every, same | down
+        up, down = less | every & ~(same | more), more & same
+        if differ < best[0]:
+            best = differ, end
+    return best
+
+
+def found_shares(question: list[bytes], answer: list[bytes], words: list[bytes], overlap: float) -> tuple[float, float] | None:
+    """The shares of a question's and an answer's words that a passage has in order; None if it lacks one of them.
+
+    Each needs a share of ``overlap``. A few changed words are a large share of a
+    short answer. Right beside its question, half of it (two words at least) is
+    enough if question and answer together reach ``overlap``.
+    """
+    differ, end = best_place(question, words)
+    if differ > (1 - overlap) * len(question) + 1e-9:
+        return None
+    changed = best_place(answer, words)[0]
+    if changed > (1 - overlap) * len(answer) + 1e-9:
+        start, reach = max(0, end - len(question)), len(answer) + NEAR
+        changed = min(best_place(answer, words[end:end + reach])[0], best_place(answer, words[max(0, start - reach):start])[0])
+        same = len(answer) - changed
+        if not question or same < max(2, len(answer) / 2) or differ + changed > (1 - overlap) * (len(question) + len(answer)) + 1e-9:
+            return None
+    return 1 - differ / max(1, len(question)), 1 - changed / max(1, len(answer))
+
+
 class Postings:
     """The items that hold a term, by number, with their weights and each block's greatest weight."""
 
@@ -78,12 +123,13 @@ class ItemIndex:
     """A BM25 index of test items (id, question, answer)."""
 
     def __init__(self, items: Iterable[tuple[int, str | None, str | None]]):
-        self.ids, self.parts, texts = [], [], []
+        self.ids, self.parts, self.runs, texts = [], [], [], []
         for item_id, question, answer in items:
             parts = [terms_of((part or "").encode()) for part in (question, answer)]
             if any(parts):
                 self.ids.append(item_id)
-                self.parts.append([shingles(part) for part in parts])
+                self.parts.append(parts)
+                self.runs.append([shingles(part) for part in parts])
                 texts.append(parts[0] + parts[1])
         self.longest = max(map(len, texts), default=0)
         holders = Counter(term for text in texts for term in set(text))
@@ -172,8 +218,10 @@ class ItemIndex:
             present = None
             for item, score in self.search(set(terms[start:end].tolist()) - {0}, threshold):
                 present = present or shingles(words[start:end]) | {tuple(words[at:at + n]) for n in range(1, SHINGLE) for at in range(start, end - n + 1)}
-                shares = [len(part & present) / len(part) if part else 1.0 for part in self.parts[item]]
-                if min(shares) >= overlap:
+                shares = [len(part & present) / len(part) if part else 1.0 for part in self.runs[item]]
+                if min(shares) < overlap:
+                    shares = found_shares(*self.parts[item], words[start:end], overlap)
+                if shares:
                     found[item] = max(found.get(item, (0.0,)), (score, *shares))
         return found
 
@@ -189,8 +237,9 @@ def find_leaks(
     """Test items (``item_id``, ``question``, ``answer``) that documents contain.
 
     Returns ``record`` (all columns of a document) and ``leaks``: an array, empty
-    for clean documents, of ``item_id``, ``score`` and the shares of the
-    question's and the answer's runs of words found. Items without words and null
+    for clean documents, of ``item_id``, ``score`` and the shares of the question
+    and the answer found: of their runs of words, or of their words in order where
+    some are changed. Items without words and null
     texts match nothing. The items are indexed in shards of about
     ``index_bytes`` of text; each shard is sent to the tasks, which try one after
     another, so a larger test set costs time and not memory at once.

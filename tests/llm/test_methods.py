@@ -98,6 +98,23 @@ def test_search_returns_every_item_above_the_threshold():
         assert sorted(found) == np.flatnonzero(scores >= 0.5).tolist()
 
 
+def test_items_with_changed_words_are_found_and_questions_alone_are_not():
+    # Made-up items and texts; the changed words are put in on purpose.
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 6))) for _ in range(2000)] + ["the", "of", "to"] * 100
+    some = lambda count: rng.choices(words, k=count)
+    items = [(some(3 * count), some(count)) for count in range(4, 16) for _ in range(5)]
+    index = decontaminate.ItemIndex([(number, " ".join(q), " ".join(a)) for number, (q, a) in enumerate(items)])
+    leaks = lambda text: set(index.leaks(" ".join(some(150) + text + some(90)).encode(), 0.6, 0.8))
+    for number, (question, answer) in enumerate(items):
+        for changed in range(3):
+            copy = question + answer
+            for at in rng.sample(range(len(copy)), changed):
+                copy[at] = "changed"
+            assert leaks(copy) == {number}, (changed, copy)
+        assert not leaks(question) and not leaks(answer) and not leaks([])
+
+
 def test_estimates_follow_the_true_similarity():
     rng = np.random.default_rng(5)
     for share in (0.3, 0.85, 1.0):
