@@ -32,23 +32,40 @@ class Rule:
     """A kind of secret. A match of ``pattern`` takes up its text; it counts only if it matches ``keep`` as well.
 
     Lengths belong in ``keep``: counting characters in ``pattern`` multiplies the
-    states of the automaton that all rules share.
+    states of the automaton that all rules share. So does a long text after a
+    clear beginning, which belongs in ``rest``: a match goes on with it where it
+    follows, and counts only if it does.
     """
 
     kind: str
     pattern: str
     keep: str | None = None
+    rest: str | None = None
+
+    def ahead(self) -> list[str]:
+        """How far a match reaches from its start, and what it must match to count."""
+        if self.rest:
+            return [f"{self.pattern}({self.rest})?", self.pattern + f"({self.rest})"]
+        return [self.pattern, self.keep or self.pattern]
 
 
 KEYWORD = r"([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"
 ASSIGNED = KEYWORD + r"""["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]"""
+PRIVATE_KEY = "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+# Between the lines of a key there may be line ends written as \n or \r, and the marks of quotes, comments and code.
+GAP = r"""([\x20\t\r\n"'>#*,;|]|\\[nrt])"""
+# Up to the END line: everything but runs of hyphens.
+WHOLE_KEY = r"""(-?[\x20\t\r\nA-Za-z0-9+/=:,.;@_()<>|&#*"'\\])*-----END [A-Z\x20]*PRIVATE KEY-----"""
+# Without an END line: header lines, long lines of base64 and the line after them, which may be a short last one.
+CUT_KEY = rf"({GAP}+[A-Za-z-]+:[\x20->@-~]*)*({GAP}+[A-Za-z0-9+/=]{{16,}})+({GAP}+[A-Za-z0-9+/=]+)?"
 RULES = (
     Rule("assign", ASSIGNED + "+", ASSIGNED + "{6,}"),
     Rule("access", "AKIA[A-Z0-9]+", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{8,}", "[0-9a-f]{24,}"),
     Rule("github", "gh[opsur]_[A-Za-z0-9]+", "gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("slack", "xox[abprs]-[A-Za-z0-9-]+", "xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
+    Rule("private_key_block", PRIVATE_KEY, rest=f"{WHOLE_KEY}|{CUT_KEY}"),
 )
 
 
@@ -203,7 +220,7 @@ class Scanner:
             row += [linked[target] for target in targets]
             row.append([number for number in range(len(rules)) if bits >> number & 1])
         self._back = [Automaton([rule.pattern], anchored=True, reverse=True) for rule in rules]
-        self._ahead = [Automaton([rule.pattern, rule.keep or rule.pattern], anchored=True) for rule in rules]
+        self._ahead = [Automaton(rule.ahead(), anchored=True) for rule in rules]
 
     def scan(self, text: str) -> list[tuple[int, int, str]]:
         """Start, end and kind of every match, by start and then by the rules' order; positions count code points."""

@@ -148,6 +148,20 @@ def test_secrets_are_found_and_redacted(spark, docs, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_no_part_of_a_private_key_survives_redaction(spark):
+    # Random letters made up for the test in the form of keys; none is a real one.
+    rng = random.Random(9)
+    lines = ["".join(rng.choices("ABCXYZabcxyz0189+/", k=length)) for length in (64, 64, 64, 21)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    head = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF", ""]
+    whole = [begin, *lines, end]
+    keys = ["\n".join(whole), "\r\n".join(whole), "\\n".join(whole), "\n> ".join(whole), " ".join(whole),
+            "\n".join([begin, *head, *lines, end]), "\n".join([begin, *lines]), "\n".join([begin, *head, *lines]), begin]
+    made = spark.createDataFrame([(n, f"Before it.\n{key}\n\nIs what follows kept? {key}") for n, key in enumerate(keys)], "doc_id long, text string")
+    for row in corpus_pipeline.redact_secrets(spark, made, "").collect():
+        assert re.fullmatch(r"Before it\.\n\[private_key\]\s+(Is )?what follows kept\? \[private_key\]", row.text), row
+
+
 def test_quality_scores_separate_held_out_documents(spark, empty):
     text = lambda n: prose(n, 90) if n % 2 else " ".join(word + "$$$" for word in prose(n, 90).split())
     made = spark.createDataFrame([(n, text(n)) for n in range(80)] + [(80, None)], "doc_id long, text string")
