@@ -74,12 +74,16 @@ def read_turns(text: Column) -> Column:
 
 
 def digest_conversations(examples: DataFrame) -> DataFrame:
-    """Checksums per conversation, read back from its examples: all turns, and all text under the loss masks."""
-    reply = unescape(F.substring("segment", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")))
-    parts = F.sort_array(F.collect_list(F.struct("example", "segment", reply.alias("reply"))))
-    whole = examples.groupBy("conv_id").agg(parts.alias("parts")).select(
-        "conv_id", F.array_join(F.col("parts.segment"), "").alias("text"), F.array_join(F.col("parts.reply"), "").alias("loss")
-    )
+    """Checksums per conversation, read back from its whole examples: all turns, and all text under the loss masks.
+
+    ``formatted_chars`` is the length of all whole examples together.
+    """
+    reply = unescape(F.substring("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")))
+    whole = with_context(examples).groupBy("conv_id").agg(
+        F.max_by("text", "example").alias("text"),
+        F.sort_array(F.collect_list(F.struct("example", reply.alias("reply")))).alias("parts"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+    ).select("conv_id", "text", F.array_join("parts.reply", "").alias("loss"), "formatted_chars")
     turns = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     return whole.withColumn("turns", read_turns(F.col("text"))).select(
         "conv_id",
@@ -87,5 +91,5 @@ def digest_conversations(examples: DataFrame) -> DataFrame:
         F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        F.length("text").cast("long").alias("formatted_chars"),
+        "formatted_chars",
     )

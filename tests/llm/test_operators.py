@@ -139,6 +139,16 @@ def test_chat_examples_round_trip(spark):
     assert last.text.count(chat.START) == 5 and last.text[last.loss_start:last.loss_end].startswith("[~~/INST]")
 
 
+def test_chat_digests_read_every_reply_with_all_its_context(spark):
+    # Made-up turns.
+    turns = [(1, n, role, text) for n, (role, text) in enumerate([("user", "hi"), ("assistant", "yes"), ("user", "and?"), ("assistant", "no"), ("user", "ok")])]
+    made = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    marked = [chat.START + role + chat.TEXT + text + chat.END for _, _, role, text in turns]
+    row = chat.digest_conversations(chat.format_examples(made)).first()
+    assert row.formatted_chars == sum(len("".join(marked[:turns])) for turns in (2, 4, 5))
+    assert (row.n_turns, row.loss_chars) == (5, 5)
+
+
 def test_secrets_are_found_and_redacted(spark, docs, empty):
     key = "AKIA" + "A1" * 8  # invented
     made = spark.createDataFrame([(1, f"a password = {key} b"), (2, None)], "doc_id long, text string")
