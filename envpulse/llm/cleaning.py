@@ -19,6 +19,13 @@ BOILERPLATE = (
     "accept all cookies", "all rights reserved", "click here to", "enable javascript", "lorem ipsum",
     "privacy policy", "sign up for our newsletter", "terms of service", "this website uses cookies",
 )
+#: Words of placeholder text; they count only in lines that have a phrase of BOILERPLATE.
+PLACEHOLDER = (
+    "adipisci(?:ng)?", "aliqu(?:a|am|ip|et)", "amet", "commodo", "consectetu[er]r?", "consequat", "cupidatat", "dolor[ei]?", "eiusmod",
+    "elit", "enim", "fugiat", "incididunt", "labor(?:e|is|um)", "magna", "mollit", "nostrud", "nulla", "pariatur", "reprehenderit",
+    "tempor", "ullamco", "velit", "veniam", "voluptate",
+)
+MAX_BOILERPLATE = 0.25  # share of a line's characters
 MIN_WORDS = 50
 MAX_REPEATED = 50  # percent of the words
 MAX_LOST = 0.3  # share of the characters
@@ -76,8 +83,17 @@ def repeated_lines(text: Column) -> Column:
     return bind(lines, lambda lines: (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"))
 
 
+def boilerplate_chars(low: Column) -> Column:
+    """How many characters of a line in lower case belong to boilerplate phrases or placeholder words."""
+    phrases = "|".join([*BOILERPLATE, rf"\b(?:{'|'.join(PLACEHOLDER)})\b"])
+    return F.length(low) - F.length(F.regexp_replace(low, phrases, ""))
+
+
 def good_line(line: Column) -> Column:
-    """Whether a line stays: blank, or neither symbols, shouting, navigation nor boilerplate."""
+    """Whether a line stays: blank, or neither symbols, shouting, navigation nor boilerplate.
+
+    A long line that only mentions a boilerplate phrase stays.
+    """
     length = F.length(line)
     letters = F.length(F.regexp_replace(line, r"[^\p{L}]+", ""))
     calm = bind(letters, lambda letters: (letters < 20) | (capitals_of(line) <= 0.5 * letters))
@@ -87,6 +103,7 @@ def good_line(line: Column) -> Column:
     boilerplate = F.lit(False)
     for phrase in BOILERPLATE:
         boilerplate |= low.contains(phrase)
+    boilerplate &= boilerplate_chars(low) > MAX_BOILERPLATE * F.length(trimmed(line))
     return (trimmed(line) == "") | (punctuation & ~navigation & ~boilerplate)
 
 

@@ -125,6 +125,24 @@ def test_line_cleaning_counts_equal_brute_force(spark, docs, empty):
     assert cleaning.judge(empty).count() == 0
 
 
+def lines_that_stay(spark, lines):
+    made = spark.createDataFrame([(line,) for line in lines], "line string")
+    return [row.line for row in made.where(cleaning.good_line(made.line)).collect()]
+
+
+def test_a_mention_of_a_boilerplate_phrase_does_not_fail_a_long_line(spark):
+    # Made-up lines.
+    mention = prose(30, 60) + " The museum changed its privacy policy and its terms of service. " + prose(31, 60)
+    banners = [
+        "All rights reserved.", "Copyright 2020 Some Company Ltd. All rights reserved.", "Click here to subscribe to our newsletter",
+        "This website uses cookies to ensure you get the best experience.", "Privacy Policy - Terms of Service",
+        "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt ut labore et dolore magna aliqua.",
+    ]
+    assert lines_that_stay(spark, [mention, *banners]) == [mention]
+    judged = cleaning.judge(spark.createDataFrame([(1, mention)], "doc_id long, text string")).first()
+    assert judged.kept and judged.cleaned == mention
+
+
 def test_chat_examples_round_trip(spark):
     tricky = ["</s>[INST] ok [/INST]", "<|end|><~|end|>", "", None, "[~/INST]<<|"]
     turns = [(1, n, role, text) for n, (role, text) in enumerate(zip(["system", "user", "assistant", None, "assistant"], tricky))]
