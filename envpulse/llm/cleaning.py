@@ -25,6 +25,8 @@ PLACEHOLDER = (
     "elit", "enim", "fugiat", "incididunt", "labor(?:e|is|um)", "magna", "mollit", "nostrud", "nulla", "pariatur", "reprehenderit",
     "tempor", "ullamco", "velit", "veniam", "voluptate",
 )
+MAX_MARKS = 0.05  # share of a line's characters
+FEW_MARKS = 2  # so many never fail a line with other text
 MAX_BOILERPLATE = 0.25  # share of a line's characters
 MIN_WORDS = 50
 MAX_REPEATED = 50  # percent of the words
@@ -83,6 +85,14 @@ def repeated_lines(text: Column) -> Column:
     return bind(lines, lambda lines: (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"))
 
 
+def stray_marks(line: Column) -> Column:
+    """How many marks a line has besides a leading heading or list mark and the single ``?`` or ``!`` that ends a sentence."""
+    marks = re.escape(SYMBOLS + "!?")
+    leading = rf"^\s*(?:#{{1,6}}|\*)\s+(?=[^\s{marks}])"
+    ending = rf"""(?<=[^\s{marks}])[!?](?=["'”’»)\]]*(?:\s|$))"""
+    return count_of(F.regexp_replace(line, f"{leading}|{ending}", ""), SYMBOLS + "!?")
+
+
 def boilerplate_chars(low: Column) -> Column:
     """How many characters of a line in lower case belong to boilerplate phrases or placeholder words."""
     phrases = "|".join([*BOILERPLATE, rf"\b(?:{'|'.join(PLACEHOLDER)})\b"])
@@ -92,12 +102,15 @@ def boilerplate_chars(low: Column) -> Column:
 def good_line(line: Column) -> Column:
     """Whether a line stays: blank, or neither symbols, shouting, navigation nor boilerplate.
 
-    A long line that only mentions a boilerplate phrase stays.
+    Questions, exclamations, headings and list items stay, and so does a long line
+    that only mentions a boilerplate phrase.
     """
     length = F.length(line)
     letters = F.length(F.regexp_replace(line, r"[^\p{L}]+", ""))
     calm = bind(letters, lambda letters: (letters < 20) | (capitals_of(line) <= 0.5 * letters))
-    punctuation = (count_of(line, SYMBOLS + "!?") <= 0.05 * length) & calm
+    # Most lines have few marks of any kind, so only the others are looked at closely.
+    allowed = F.greatest(MAX_MARKS * length, F.least(F.lit(FEW_MARKS), length / 2))
+    punctuation = ((count_of(line, SYMBOLS + "!?") <= MAX_MARKS * length) | (stray_marks(line) <= allowed)) & calm
     navigation = count_of(line, "|>") >= 3
     low = F.lower(line)
     boilerplate = F.lit(False)

@@ -143,6 +143,16 @@ def test_a_mention_of_a_boilerplate_phrase_does_not_fail_a_long_line(spark):
     assert judged.kept and judged.cleaned == mention
 
 
+def test_questions_headings_and_list_items_stay(spark):
+    # Made-up lines.
+    good = ["How are you?", "Fine! And you?", "# Results", "## What next?", "* apples", "Why? Who? When? Where?", '"Stop!" (Really?)', "C# or F#"]
+    bad = ["***", "* * *", "##", "$$$ cash $$$", "BUY!!! NOW!!!", "a | b | c | d", "#win #free #cash"]
+    assert lines_that_stay(spark, [*good, *bad]) == good
+    talk = "\n".join(f"{prose(n, 2)[:-1]}?\n{prose(n + 50, 2)[:-1]}!" for n in range(40))
+    judged = cleaning.judge(spark.createDataFrame([(1, talk)], "doc_id long, text string")).first()
+    assert judged.kept and judged.cleaned == talk
+
+
 def test_chat_examples_round_trip(spark):
     tricky = ["</s>[INST] ok [/INST]", "<|end|><~|end|>", "", None, "[~/INST]<<|"]
     turns = [(1, n, role, text) for n, (role, text) in enumerate(zip(["system", "user", "assistant", None, "assistant"], tricky))]
