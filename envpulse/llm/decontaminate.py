@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 import math
 import pickle
+import string
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from envpulse.llm.common import schema_of, slices, utf8_values
+from envpulse.llm.common import schema_of, slices, utf8_values, write_table
 
 PUNCTUATION = b".,;:!?\"'()[]{}*#$%&|<>"
 SHINGLE = 5
@@ -120,9 +121,13 @@ class Postings:
 
 
 class ItemIndex:
-    """A BM25 index of test items (id, question, answer)."""
+    """A BM25 index of test items (id, question, answer).
 
-    def __init__(self, items: Iterable[tuple[int, str | None, str | None]]):
+    ``whole`` describes the test set that the items are a part of: how many items
+    hold each term, the number of items, their mean length and the greatest.
+    """
+
+    def __init__(self, items: Iterable[tuple[int, str | None, str | None]], whole: tuple[dict[bytes, int], int, float, int] | None = None):
         self.ids, self.parts, self.runs, texts = [], [], [], []
         for item_id, question, answer in items:
             parts = [terms_of((part or "").encode()) for part in (question, answer)]
@@ -131,15 +136,15 @@ class ItemIndex:
                 self.parts.append(parts)
                 self.runs.append([shingles(part) for part in parts])
                 texts.append(parts[0] + parts[1])
-        self.longest = max(map(len, texts), default=0)
         holders = Counter(term for text in texts for term in set(text))
+        own = holders, len(texts), sum(map(len, texts)) / max(1, len(texts)), max(map(len, texts), default=0)
+        held, count, mean, self.longest = whole or own
         self.terms = {term: number for number, term in enumerate(holders, 1)}  # 0: in no item
-        mean = sum(map(len, texts)) / max(1, len(texts))
         lists: list[tuple[list[int], list[float]]] = [([], []) for _ in holders]
         for number, text in enumerate(texts):
             norm = K1 * (1 - B + B * len(text) / mean)
             weights = {
-                term: math.log(1 + (len(texts) - holders[term] + 0.5) / (holders[term] + 0.5)) * times * (K1 + 1) / (times + norm)
+                term: math.log(1 + (count - held[term] + 0.5) / (held[term] + 0.5)) * times * (K1 + 1) / (times + norm)
                 for term, times in Counter(text).items()
             }
             total = sum(weights.values())
@@ -226,6 +231,14 @@ class ItemIndex:
         return found
 
 
+def item_terms(items: DataFrame) -> DataFrame:
+    """``items`` that have words, with their ``terms`` as ``terms_of`` finds them."""
+    marks = PUNCTUATION.decode()
+    plain = F.translate(F.concat_ws(" ", "question", "answer"), string.ascii_uppercase + marks, string.ascii_lowercase)
+    terms = F.filter(F.split(plain, "[ \\t\\n\\x0B\\f\\r]+"), lambda term: term != "")
+    return items.withColumn("terms", terms).where("size(terms) > 0")
+
+
 @functools.lru_cache(maxsize=1)
 def _loaded(index: bytes) -> ItemIndex:
     return pickle.loads(index)
@@ -247,10 +260,19 @@ def find_leaks(
     size = F.sum(F.octet_length(F.concat_ws(" ", "question", "answer")))
     shards = (items.select(size).first()[0] or 0) // index_bytes + 1
     number = F.pmod(F.xxhash64("item_id", "question"), F.lit(shards))
-    spark, sent = docs.sparkSession, []
+    spark, sent, whole = docs.sparkSession, [], None
+    if shards > 1:
+        # Weights come from the whole test set, so that scores do not depend on how it is split.
+        known = item_terms(items).select(number.alias("shard"), "terms")
+        count, mean, longest = known.select(F.count("*"), F.avg(F.size("terms")), F.max(F.size("terms"))).first()
+        terms = known.select("shard", F.explode(F.array_distinct("terms")).alias("term"))
+        holders = write_table(terms.groupBy("term").agg(F.count("*").alias("held"), F.collect_set("shard").alias("shards")), "item-terms")
     for shard in range(shards):
         rows = items.where(number == shard).select("item_id", "question", "answer").collect()
-        sent.append(spark.sparkContext.broadcast(pickle.dumps(ItemIndex(map(tuple, rows)))))
+        if shards > 1:
+            held = holders.where(F.array_contains("shards", F.lit(shard).cast("long"))).select("term", "held").collect()
+            whole = {term.encode(): times for term, times in held}, count, mean, longest
+        sent.append(spark.sparkContext.broadcast(pickle.dumps(ItemIndex(map(tuple, rows), whole))))
     leak = pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("question", pa.float64()), ("answer", pa.float64())])
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

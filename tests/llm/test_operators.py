@@ -92,6 +92,17 @@ def test_leaks_need_question_and_answer(spark, docs, empty):
     assert decontaminate.find_leaks(empty, items).count() == 0
 
 
+def test_leak_scores_do_not_depend_on_how_the_items_are_split(spark):
+    # Made-up items; the texts hold them with one word changed.
+    rows = [(n, prose(n + 100, 12 + n) + " É, The\tEND?", prose(n + 200, 6)) for n in range(12)]
+    items = spark.createDataFrame([*rows, (99, None, " ? ")], "item_id long, question string, answer string")
+    texts = [(n, f"{prose(n + 300, 70)} {q.replace(q.split()[3], 'changed')} {a} {prose(n + 400, 50)}") for n, q, a in rows]
+    made = spark.createDataFrame(texts, "doc_id long, text string")
+    leaks = lambda size: {row.record.doc_id: [(x.item_id, round(x.score, 9)) for x in row.leaks] for row in decontaminate.find_leaks(made, items, index_bytes=size).collect()}
+    whole = leaks(1 << 18)
+    assert leaks(500) == whole and all(len(found) == 1 for found in whole.values())
+
+
 def test_token_counts_of_odd_texts(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = wordpiece.count_tokens(docs, path).collect()
