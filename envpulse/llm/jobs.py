@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envpulse.llm import cleaning, decontaminate, frames, neardup, packing, ranking, secrets, sharding, wordpiece
+from envpulse.llm import cleaning, copies, decontaminate, frames, neardup, packing, ranking, secrets, sharding, wordpiece
 from envpulse.llm.common import read_corpus_table
 from envpulse.llm.tokens import tokenizer_file
 
@@ -51,6 +51,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("record.doc_id").alias("doc_id"), "n_shingles", "component_id", "kept")
 
 
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copies of every document that differ from it in white space at most, and which of them stays."""
+    return copies.exact_copies(read_corpus_table(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and longest-match tokens of every document."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
