@@ -46,6 +46,15 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 
+def closes_nothing(text: Column) -> Column:
+    """False when the text itself ends the list that ``_one_object`` puts it in, as ``{...}],"x":[1`` does.
+
+    Only a text with a ``]`` before a comma can; as the value of a field it then is no JSON.
+    """
+    field = F.concat(F.lit('{"record":'), text, F.lit(',"closed":1}'))
+    return ~text.rlike(r"\]\s*,") | (F.from_json(field, "closed int", JSON_OPTIONS).closed == 1)
+
+
 def _one_object(text: Column, object_type: T.DataType) -> Column:
     """The text as a value of ``object_type`` if it is exactly one JSON object, else NULL."""
     wrapped = F.concat(F.lit('{"records":['), text, F.lit('],"closed":1}'))
@@ -54,7 +63,7 @@ def _one_object(text: Column, object_type: T.DataType) -> Column:
     ])
     parsed = F.array(F.from_json(wrapped, schema, JSON_OPTIONS))
     one = lambda p: F.when((p.closed == 1) & (F.size(p.records) == 1), F.get(p.records, F.lit(0)))
-    return F.when(only_wire_numbers(text), F.get(F.transform(parsed, one), F.lit(0)))
+    return F.when(only_wire_numbers(text) & closes_nothing(text), F.get(F.transform(parsed, one), F.lit(0)))
 
 
 def parse_payload(text: Column) -> Column:
