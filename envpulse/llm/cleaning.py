@@ -25,6 +25,9 @@ PLACEHOLDER = (
     "elit", "enim", "fugiat", "incididunt", "labor(?:e|is|um)", "magna", "mollit", "nostrud", "nulla", "pariatur", "reprehenderit",
     "tempor", "ullamco", "velit", "veniam", "voluptate",
 )
+#: Up to four words without digits or options, and lines of four or more such entries between bars or arrows.
+ENTRY = r"(?!-)[^\s|>\p{N}]++(?:\s++(?!-)[^\s|>\p{N}]++){0,3}+\s*+"
+MENU = rf"^\s*+(?:{ENTRY}[|>]\s*+){{3,}}(?:{ENTRY})?$"
 MAX_MARKS = 0.05  # share of a line's characters
 FEW_MARKS = 2  # so many never fail a line with other text
 MAX_BOILERPLATE = 0.25  # share of a line's characters
@@ -86,11 +89,19 @@ def repeated_lines(text: Column) -> Column:
 
 
 def stray_marks(line: Column) -> Column:
-    """How many marks a line has besides a leading heading or list mark and the single ``?`` or ``!`` that ends a sentence."""
+    """How many marks a line has besides those that belong to its text.
+
+    These are leading heading, list and quotation marks, the single ``?`` or ``!`` that
+    ends a sentence, the bars of a table row, and ``|``, ``<`` and ``>`` between words.
+    """
     marks = re.escape(SYMBOLS + "!?")
+    quoting = rf"^\s*(?:>\s*)+(?=[^\s{marks}])"
+    between = rf"(?<=[^\s{marks}] )[|<>](?= [^\s{marks}])"
     leading = rf"^\s*(?:#{{1,6}}|\*)\s+(?=[^\s{marks}])"
     ending = rf"""(?<=[^\s{marks}])[!?](?=["'”’»)\]]*(?:\s|$))"""
-    return count_of(F.regexp_replace(line, f"{leading}|{ending}", ""), SYMBOLS + "!?")
+    table_row = line.rlike(rf"^\s*\|.*[^\s{marks}].*\|\s*$")
+    text = F.when(table_row, F.replace(line, F.lit("|"), F.lit(""))).otherwise(line)
+    return count_of(F.regexp_replace(text, f"{leading}|{quoting}|{ending}|{between}", ""), SYMBOLS + "!?")
 
 
 def boilerplate_chars(low: Column) -> Column:
@@ -102,8 +113,9 @@ def boilerplate_chars(low: Column) -> Column:
 def good_line(line: Column) -> Column:
     """Whether a line stays: blank, or neither symbols, shouting, navigation nor boilerplate.
 
-    Questions, exclamations, headings and list items stay, and so does a long line
-    that only mentions a boilerplate phrase.
+    Questions, exclamations, headings, list items, quoted mail, table rows, comparisons
+    and shell pipes stay, and so does a long line that only mentions a boilerplate
+    phrase. Navigation is a line of nothing but short entries between bars or arrows.
     """
     length = F.length(line)
     letters = F.length(F.regexp_replace(line, r"[^\p{L}]+", ""))
@@ -111,7 +123,7 @@ def good_line(line: Column) -> Column:
     # Most lines have few marks of any kind, so only the others are looked at closely.
     allowed = F.greatest(MAX_MARKS * length, F.least(F.lit(FEW_MARKS), length / 2))
     punctuation = ((count_of(line, SYMBOLS + "!?") <= MAX_MARKS * length) | (stray_marks(line) <= allowed)) & calm
-    navigation = count_of(line, "|>") >= 3
+    navigation = (count_of(line, "|>") >= 3) & line.rlike(MENU)
     low = F.lower(line)
     boilerplate = F.lit(False)
     for phrase in BOILERPLATE:

@@ -164,6 +164,20 @@ def test_questions_headings_and_list_items_stay(spark):
     assert judged.kept and judged.cleaned == talk
 
 
+def test_tables_quoted_mail_comparisons_and_pipes_stay_but_menus_go(spark):
+    # Made-up texts.
+    whole = [
+        prose(40, 80)[:-1] + " where a > b and b > c imply a > c, " + prose(41, 80),
+        prose(42, 40) + "\n  cat access.log | grep 404 | sort | uniq -c | head\nThen " + prose(43, 40),
+        "\n".join("> " * (n % 3 + 1) + prose(n + 60, 9) for n in range(12)),
+        "\n".join(["| Name | Price |", "|---|---|", *(f"| {prose(n + 80, 2)[:-1]} | {n} |" for n in range(40))]),
+    ]
+    judged = cleaning.judge(spark.createDataFrame(list(enumerate(whole)), "doc_id long, text string")).collect()
+    assert [(row.cleaned, row.kept) for row in judged] == [(text, True) for text in whole]
+    menus = ["Home | About | News | Login", "Home > Shop > Shoes > Red shoes >", "inicio | quiénes somos | noticias | contacto", "A, | b. | c | d | e"]
+    assert lines_that_stay(spark, menus) == []
+
+
 def test_chat_examples_round_trip(spark):
     tricky = ["</s>[INST] ok [/INST]", "<|end|><~|end|>", "", None, "[~/INST]<<|"]
     turns = [(1, n, role, text) for n, (role, text) in enumerate(zip(["system", "user", "assistant", None, "assistant"], tricky))]
