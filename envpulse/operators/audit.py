@@ -40,7 +40,7 @@ QUALITY_ISSUES = (
 )
 
 
-def inspect_payloads(messages: DataFrame, *broker_columns: str, with_keys: bool = False) -> DataFrame:
+def inspect_payloads(messages: DataFrame, *broker_columns: str | Column, with_keys: bool = False) -> DataFrame:
     """Per record: payload text, the decoded struct, whether it is one JSON object and, on request, its keys.
 
     ``keys`` (the top-level key list, NULL unless one JSON object) needs a
@@ -48,7 +48,7 @@ def inspect_payloads(messages: DataFrame, *broker_columns: str, with_keys: bool
     """
     text = payload_text(F.col("value"))
     parsed = messages.select(*broker_columns, text.alias("text"), parse_payload(text).alias("data"))
-    cols = [*[F.col(c) for c in broker_columns], F.col("text"), F.col("data"),
+    cols = [*[F.col(c) for c in parsed.columns],
             F.col("data").isNotNull().alias("is_object")]
     if with_keys:
         # json_object_keys only scans keys, but rejects bare NaN/Infinity tokens;
@@ -91,18 +91,21 @@ def split_quarantine(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bad, clean
 
 
-def ingest_with_quarantine(messages: DataFrame) -> DataFrame:
+def ingest_with_quarantine(messages: DataFrame, payload: str | None = None) -> DataFrame:
     """Decoded readings with their quarantine outcome, from one parse of each payload.
 
     Columns: the reading columns, the broker partition and offset, the
     quarantine reason (NULL when accepted), the payload text and ``outcome``
-    (``accepted`` or ``quarantined``).
+    (``accepted`` or ``quarantined``). ``payload`` names the column of raw payload
+    bytes, which then comes along as ``payload``.
     """
-    inspected = inspect_payloads(messages, "partition", "offset")
+    raw = [F.col(payload).alias("payload")] if payload else []
+    inspected = inspect_payloads(messages, "partition", "offset", *raw)
     reason = quarantine_reason()
     fields = decoded_fields(F.col("data"), F.col("text"))
     out = inspected.select(record_id(F.col("partition"), F.col("offset")).alias("id"), *fields,
-                           "partition", "offset", reason.alias("reason"), F.col("text").alias("value"))
+                           "partition", "offset", reason.alias("reason"), F.col("text").alias("value"),
+                           *(["payload"] if payload else []))
     return (out.withColumn("status", normalize_status(F.col("status")))
             .withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))))
 

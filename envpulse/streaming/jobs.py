@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from envpulse.operators import ingest, windows
+from envpulse.functions.numeric import is_finite
+from envpulse.operators import devices, ingest, windows
+from envpulse.operators.audit import ingest_with_quarantine
 from envpulse.operators.latest import ALERT_LABELS
 from envpulse.sources.tables import READINGS, WINDOWS, table_path
 from envpulse.streaming.snapshots import snapshot_writer
@@ -45,8 +47,6 @@ def start_ingest_with_quarantine(records: DataFrame, path: str, checkpoint: str,
     One Parquet file sink (exactly-once) partitioned by ``outcome``; read the
     two sides back with ``plans.feed.read_accepted`` and ``read_quarantined``.
     """
-    from envpulse.operators.audit import ingest_with_quarantine
-
     rows = ingest_with_quarantine(records)
     return (_writer(rows, checkpoint, trigger, name).format("parquet").outputMode("append")
             .partitionBy("outcome").start(path))
@@ -136,6 +136,98 @@ def start_warning_totals(records: DataFrame, root: str, checkpoint: str, trigger
             .foreachBatch(snapshot_writer(root)).start())
 
 
+def clean_outcomes(records: DataFrame, memory: str = "2 hours") -> DataFrame:
+    """Each record's outcome: quarantined with a reason, or a reading, once for all copies that were sent again.
+
+    Copies have equal payload bytes. A payload is remembered for ``memory`` after the
+    stream first read it, by the stream's own clock: however late a reading is, or
+    one partition behind another, it is never dropped as late. Copies are therefore
+    found as long as the stream reads them within ``memory`` of each other, and in
+    the first micro-batch after any stop. Quarantined records all stay.
+    """
+    rows = ingest_with_quarantine(records, "value")
+    accepted = F.col("reason").isNull()
+    place = F.concat_ws(":", "partition", "offset")
+    once = F.when(accepted, F.sha2("payload", 256)).otherwise(place)
+    rows = rows.withColumn("value", F.when(~accepted, F.col("value")))
+    seen = rows.select("*", once.alias("_once"), F.current_timestamp().alias("_read_at")).drop("payload")
+    return seen.withWatermark("_read_at", memory).dropDuplicatesWithinWatermark(["_once"]).drop("_once", "_read_at")
+
+
+def start_clean_ingest(records: DataFrame, path: str, checkpoint: str, memory: str = "2 hours",
+                       trigger: dict | None = None, name: str | None = "clean_ingest") -> StreamingQuery:
+    """Append readings and quarantined records to two tables under ``path``, re-sent readings once.
+
+    Both tables are written by one query, so each payload is parsed once and a
+    restart neither loses nor repeats rows of either. Read them back with
+    ``plans.feed.read_accepted`` and ``read_quarantined``.
+    """
+    return (_writer(clean_outcomes(records, memory), checkpoint, trigger, name).format("parquet").outputMode("append")
+            .partitionBy("outcome").start(path))
+
+
+def incidents(records: DataFrame, gap_minutes: int = 5) -> DataFrame:
+    """Each device's alerts joined into incidents, as ``operators.devices.alert_incidents`` does for stored readings.
+
+    A session window keeps a device's incidents as merging state: an alert opens
+    one, extends one or joins two, in whatever order alerts arrive. There is no
+    watermark, since no alert may come too late, so state grows with the incidents.
+    """
+    decoded = ingest.decode_records(records)
+    session = F.session_window("timestamp", f"{int(gap_minutes)} minutes")
+    return devices.incident_totals(devices.alerts(decoded), session).drop("session_window")
+
+
+def start_incidents(records: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
+                    name: str | None = "live_incidents") -> StreamingQuery:
+    """Keep every device's incidents in state and write the current incident table after every micro-batch."""
+    return (_writer(incidents(records), checkpoint, trigger, name).outputMode("complete")
+            .foreachBatch(snapshot_writer(root)).start())
+
+
+def confirmed_warnings(records: DataFrame, distance: float = 5.0, minutes: int = 5, delay: str = "2 minutes") -> DataFrame:
+    """Warnings for which another device within ``distance`` warned at most ``minutes`` earlier or later.
+
+    The stream of warnings is joined with itself. Both sides are cut into squares
+    and time slots twice as wide as the reach, so that a warning meets those of its
+    own slot only after the other side was put into the few slots it can reach. A
+    warning leaves memory once the watermark rules out further matches.
+    """
+    decoded = ingest.decode_records(records, "partition", "offset")
+    warnings = decoded.where(
+        (F.col("status") == "warning") & F.col("timestamp").isNotNull() & F.col("sensor_id").isNotNull()
+        & is_finite(F.col("location_x")) & is_finite(F.col("location_y"))
+    ).withWatermark("timestamp", delay)
+    places = {"x": (F.col("location_x"), distance), "y": (F.col("location_y"), distance),
+              "t": (F.unix_micros("timestamp"), minutes * 60_000_000)}
+    slot = lambda value, reach: F.floor(value / F.lit(2.0 * reach))
+    mine, others = warnings, warnings.select(*[F.col(c).alias(f"other_{c}") for c in devices.DEVICE + ["timestamp"]],
+                                             *[F.array_distinct(F.array(slot(v - r, r), slot(v + r, r))).alias(f"_{k}")
+                                               for k, (v, r) in places.items()])
+    for key, (value, reach) in places.items():
+        mine = mine.withColumn(f"_{key}", slot(value, reach))
+        others = others.withColumn(f"_{key}", F.explode(f"_{key}"))
+    reach = F.expr(f"INTERVAL {int(minutes)} MINUTES")
+    apart = lambda axis: F.pow(F.col(f"location_{axis}") - F.col(f"other_location_{axis}"), 2)
+    near = F.sqrt(apart("x") + apart("y")) <= distance
+    same_device = [F.col(c) == F.col(f"other_{c}") for c in devices.DEVICE]
+    pairs = mine.alias("a").join(
+        others.alias("b"),
+        (F.col("a._x") == F.col("b._x")) & (F.col("a._y") == F.col("b._y")) & (F.col("a._t") == F.col("b._t"))
+        & (F.col("other_timestamp") >= F.col("timestamp") - reach) & (F.col("other_timestamp") <= F.col("timestamp") + reach)
+        & near & ~(same_device[0] & same_device[1] & same_device[2]),
+    )
+    found = pairs.select("partition", "offset", "sensor_id", "timestamp", "location_x", "location_y", "temperature", "co2_level")
+    return found.dropDuplicates(["partition", "offset", "timestamp"])
+
+
+def start_confirmed_warnings(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                             name: str | None = "confirmed_warnings") -> StreamingQuery:
+    """Append every warning once, as soon as a second device nearby confirms it."""
+    return (_writer(confirmed_warnings(records), checkpoint, trigger, name).format("parquet").outputMode("append")
+            .start(path))
+
+
 def run_pipeline(raw_records: DataFrame, agg_records: DataFrame, root: str,
                  trigger: dict | None = None) -> list[StreamingQuery]:
     """Start the raw ingest and the window aggregate side by side, each with its own checkpoint.

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from envpulse.operators import fleet, slices
+from envpulse.plans.feed import read_accepted
 from envpulse.plans.params import FLEET_REPORT, WATERMARK_DELAY, WINDOW_SIZE, Snapshot
-from envpulse.schemas import READING_SCHEMA, WINDOW_SCHEMA
+from envpulse.schemas import MESSAGE_SCHEMA, READING_SCHEMA, WINDOW_SCHEMA
 from envpulse.session import prepare_decoding, run_folder
 from envpulse.sources.broker import read_record_stream
 from envpulse.sources.tables import MESSAGES, read_readings, read_windows, table_path
@@ -40,6 +41,17 @@ TOTALS_SCHEMA = T.StructType([
     T.StructField("warnings", T.LongType()), T.StructField("malfunctions", T.LongType()),
 ])
 
+INCIDENT_SCHEMA = T.StructType([
+    *[READING_SCHEMA[c] for c in ("sensor_id", "location_x", "location_y")],
+    T.StructField("started", T.TimestampType()), T.StructField("ended", T.TimestampType()),
+    T.StructField("warnings", T.LongType()), T.StructField("malfunctions", T.LongType()),
+    T.StructField("max_temperature", T.DoubleType()), T.StructField("max_co2", T.DoubleType()),
+])
+CONFIRMED_SCHEMA = T.StructType([
+    *[MESSAGE_SCHEMA[c] for c in ("partition", "offset")],
+    *[READING_SCHEMA[c] for c in ("sensor_id", "timestamp", "location_x", "location_y", "temperature", "co2_level")],
+])
+
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_decoding(spark)
@@ -88,6 +100,27 @@ def warning_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, f"{run}/table", TOTALS_SCHEMA)
 
 
+def clean_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream a dirty feed into a reading table without re-sent readings, and a table of quarantined records; returns the readings."""
+    run = run_folder(spark, "clean-ingest")
+    _finish(jobs.start_clean_ingest(_records(spark, data_dir), f"{run}/table", f"{run}/checkpoint", trigger=ONCE, name=None))
+    return read_accepted(spark, f"{run}/table")
+
+
+def live_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the records into the table of every device's incidents and return its final state."""
+    run = run_folder(spark, "live-incidents")
+    _finish(jobs.start_incidents(_records(spark, data_dir), f"{run}/table", f"{run}/checkpoint", ONCE, None))
+    return read_current(spark, f"{run}/table", INCIDENT_SCHEMA)
+
+
+def confirmed_warning_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the records into the feed of warnings that a second device nearby confirms, and return it."""
+    run = run_folder(spark, "confirmed-warnings")
+    _finish(jobs.start_confirmed_warnings(_records(spark, data_dir), f"{run}/table", f"{run}/checkpoint", ONCE, None))
+    return spark.read.schema(CONFIRMED_SCHEMA).parquet(f"{run}/table")
+
+
 def _run_pipeline(spark: SparkSession, data_dir: str) -> str:
     """Stream every record into new reading and window tables; returns the data folder that holds them."""
     run = run_folder(spark, "pipeline")
