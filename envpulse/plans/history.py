@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from envpulse.operators import classify, dedupe, devices, fleet, ingest, merge, windows
-from envpulse.plans.params import LOW_BATTERY, REPORT, WINDOW_SIZE, Snapshot
+from envpulse.operators import asof, battery, classify, coverage, daily, dedupe, devices, fleet, ingest, merge, sketches, windows
+from envpulse.plans.params import FIRST_SUMMARY, LOW_BATTERY, MORNING, REPORT, WINDOW_SIZE, Snapshot
 from envpulse.session import run_folder, use_utc
-from envpulse.sources.tables import read_readings, read_windows
+from envpulse.sources.tables import read_history, read_readings, read_windows
 
 READING_METRICS = ["temperature", "humidity", "co2_level", "battery_level"]
 
@@ -22,6 +22,11 @@ def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_windows(spark, data_dir)
 
 
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return read_history(spark, data_dir)
+
+
 def window_stats_from_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sensor one-minute window statistics recomputed from the stored readings."""
     return windows.window_stats(_readings(spark, data_dir), WINDOW_SIZE)
@@ -178,3 +183,39 @@ def alert_incidents(spark: SparkSession, data_dir: str, gap_minutes: int = 5) ->
 def neighbour_calibration_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's measures against those of the other devices in its area at the same minutes."""
     return devices.compare_with_neighbours(_readings(spark, data_dir))
+
+
+def readings_with_last_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored reading beside its sensor's last finished window, so that a sudden rise shows."""
+    return asof.with_last_window(_readings(spark, data_dir), _windows(spark, data_dir))
+
+
+def device_battery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each device got a new battery over the past months, from upward jumps of its level."""
+    return battery.battery_changes(_history(spark, data_dir))
+
+
+def silent_device_cover(spark: SparkSession, data_dir: str, snap: Snapshot = REPORT) -> DataFrame:
+    """Every device that fell silent, with the nearest one still reporting."""
+    return coverage.silent_device_cover(_readings(spark, data_dir), snap.cutoff)
+
+
+def today_against_usual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's temperature and CO2 this morning against the same hours of the past months."""
+    return devices.compare_with_usual(_readings(spark, data_dir), _history(spark, data_dir), MORNING)
+
+
+def lookback_quantiles(spark: SparkSession, data_dir: str, snap: Snapshot = REPORT) -> DataFrame:
+    """Quantiles of each measure for every lookback of the dashboard's slider, from stored per-minute summaries."""
+    stored = run_folder(spark, "minute-sketches")
+    summaries = sketches.minute_sketches(_readings(spark, data_dir))
+    summaries.write.parquet(stored)
+    return sketches.lookback_quantiles(spark.read.schema(summaries.schema).parquet(stored), snap.as_of)
+
+
+def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary per device after two runs, the second of which rewrites only the dates with new rows."""
+    stored = run_folder(spark, "daily-summary")
+    daily.refresh_summary(_history(spark, data_dir), stored, FIRST_SUMMARY)
+    daily.refresh_summary(_history(spark, data_dir), stored)
+    return daily.read_summary(spark, stored)

@@ -50,3 +50,8 @@ WINDOW_SIZE = "1 minute"
 WATERMARK_SECONDS = 120
 WATERMARK_DELAY = f"{WATERMARK_SECONDS} seconds"
 LOW_BATTERY = 5.0
+
+# The morning whose air is compared with past days, and the time up to which the
+# first of two runs of the daily summary knows the stored rows.
+MORNING = datetime(2026, 3, 2, 6, 0, tzinfo=timezone.utc)
+FIRST_SUMMARY = datetime(2026, 2, 16, tzinfo=timezone.utc)

@@ -109,3 +109,19 @@ WINDOW_SCHEMA = T.StructType(
         T.StructField("malfunction_count", T.LongType()),
     ]
 )
+
+# Thinned readings of the months before, with the nightly load that stored each row.
+HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("stored_at", T.TimestampType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("sensor_id", T.LongType()),
+        T.StructField("temperature", T.DoubleType()),
+        T.StructField("co2_level", T.DoubleType()),
+        T.StructField("battery_level", T.DoubleType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("location_x", T.DoubleType()),
+        T.StructField("location_y", T.DoubleType()),
+    ]
+)

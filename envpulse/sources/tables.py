@@ -10,11 +10,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from envpulse.schemas import MESSAGE_SCHEMA, READING_SCHEMA, WINDOW_SCHEMA
+from envpulse.schemas import HISTORY_SCHEMA, MESSAGE_SCHEMA, READING_SCHEMA, WINDOW_SCHEMA
 
 MESSAGES = "sensor_messages"
 READINGS = "sensor_readings"
 WINDOWS = "window_stats"
+HISTORY = "reading_history"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,6 +38,11 @@ def read_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(WINDOW_SCHEMA).parquet(table_path(data_dir, WINDOWS))
 
 
+def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thinned readings of past months."""
+    return spark.read.schema(HISTORY_SCHEMA).parquet(table_path(data_dir, HISTORY))
+
+
 def local_file(path: str) -> str | None:
     """The local filesystem path when ``path`` names a single local file (plain or ``file:`` form), else None."""
     local = path

@@ -7,7 +7,7 @@ from datetime import date, datetime, timezone
 
 import duckdb
 
-TABLES = ("sensor_messages", "sensor_readings", "window_stats")
+TABLES = ("sensor_messages", "sensor_readings", "window_stats", "reading_history")
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
