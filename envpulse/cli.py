@@ -2,12 +2,14 @@
 
     python -m envpulse list
     python -m envpulse stream --servers HOST:PORT --topic NAME --out DIR [--offsets latest]
+                           [--database jdbc:postgresql://HOST/NAME]
     python -m envpulse run JOB --data DIR [--out PATH] [--format parquet] [--show 20]
                            [--as-of now | 2026-03-02T08:00:00Z] [--lookback 10] [--sensor 1000]
 
 Batch jobs come from ``envpulse.plans`` (dashboard, history, feed); the
 streaming replays from ``envpulse.streaming.replay``. Dashboard jobs take the
-snapshot options; the others ignore them.
+snapshot options; the others ignore them. ``--data`` and ``--database`` take
+JDBC URLs; user, password and driver are ``spark.envpulse.jdbc.*`` settings.
 """
 
 from __future__ import annotations
@@ -39,11 +41,14 @@ def jobs() -> dict:
     return found
 
 
-def stream(servers: str, topic: str, out: str, offsets: str) -> None:
-    """Run the raw ingest and the window aggregate on a Kafka topic until one of them stops or fails."""
+def stream(servers: str, topic: str, out: str, offsets: str, database: str | None = None) -> None:
+    """Run the raw ingest and the window aggregate on a Kafka topic until one of them stops or fails.
+
+    They write Parquet tables under ``out``, or append to the tables of ``database``.
+    """
     spark = build_session("envpulse-stream")
     raw, agg = (read_kafka_stream(spark, servers, topic, offsets) for _ in range(2))
-    streaming_jobs.await_any(streaming_jobs.run_pipeline(raw, agg, out))
+    streaming_jobs.await_any(streaming_jobs.run_pipeline(raw, agg, out, database=database))
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -52,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
-    run.add_argument("--data", required=True, help="folder with the stored tables")
+    run.add_argument("--data", required=True, help="folder with the stored tables, or the JDBC URL of a database")
     run.add_argument("--out", help="write the result here instead of showing it")
     run.add_argument("--format", default="parquet")
     run.add_argument("--show", type=int, default=20)
@@ -64,10 +69,11 @@ def main(argv: list[str] | None = None) -> int:
     live.add_argument("--topic", required=True)
     live.add_argument("--out", required=True, help="folder for the tables and checkpoints")
     live.add_argument("--offsets", default="latest", help="where a first start begins: latest or earliest")
+    live.add_argument("--database", help="JDBC URL of the database to append to, instead of tables under --out")
     args = parser.parse_args(argv)
 
     if args.command == "stream":
-        stream(args.servers, args.topic, args.out, args.offsets)
+        stream(args.servers, args.topic, args.out, args.offsets, args.database)
         return 0
     table = jobs()
     if args.command == "list":

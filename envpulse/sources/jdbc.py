@@ -1,13 +1,46 @@
 """JDBC access to the reading and window tables in a relational database.
 
-Connection settings (URL, user, password, driver) come from the caller; none
-are built in. Reads are split over ``num_partitions`` range queries on a
-numeric or time column so that executors fetch in parallel.
+Connection settings (URL, user, password, driver) come from the caller or from
+the session's ``spark.envpulse.jdbc.*`` settings; none are built in. Reads are
+split over ``num_partitions`` range queries on a numeric or time column so that
+executors fetch in parallel.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+#: The database's names for the reading and window tables.
+READING_TABLE, WINDOW_TABLE = "sensor_data", "sensor_data_agg"
+#: Session settings with this prefix are passed on to the driver (``user``, ``password``, ``driver``, ``fetchsize``, ...).
+SETTINGS = "spark.envpulse.jdbc."
+
+
+def is_database(location: str) -> bool:
+    """Whether a data location is a database URL rather than a folder."""
+    return location.startswith("jdbc:")
+
+
+def connection_settings(spark: SparkSession) -> dict[str, str]:
+    """The driver options among the session's settings. Spark hides values whose name has "password" from its logs."""
+    return {key[len(SETTINGS):]: value for key, value in spark.conf.getAll.items() if key.startswith(SETTINGS)}
+
+
+def read_stored(spark: SparkSession, url: str, table: str, schema: T.StructType) -> DataFrame:
+    """A stored table with the columns and types its Parquet form has.
+
+    Filters and column selection reach the database. For a parallel read, set
+    ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``
+    among the ``spark.envpulse.jdbc.*`` settings.
+    """
+    stored = read_table(spark, url, table, connection_settings(spark))
+    same = {name.lower(): kind for name, kind in stored.dtypes}
+    return stored.select(*[
+        F.col(f.name) if same[f.name] == f.dataType.simpleString() else F.col(f.name).cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ])
 
 
 def read_table(spark: SparkSession, url: str, table: str, connection: dict[str, str],

@@ -1,4 +1,4 @@
-"""Batch access to the stored tables in a data folder.
+"""Batch access to the stored tables in a data folder; readings and windows may also lie in a database.
 
 Tables are read with their fixed schema, so no schema inference job runs and
 column pruning and filter pushdown reach the Parquet scan.
@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from envpulse.schemas import HISTORY_SCHEMA, MESSAGE_SCHEMA, READING_SCHEMA, WINDOW_SCHEMA
+from envpulse.sources import jdbc
 
 MESSAGES = "sensor_messages"
 READINGS = "sensor_readings"
@@ -29,12 +30,16 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored reading table."""
+    """The stored reading table of a data folder, or of a database given by its JDBC URL."""
+    if jdbc.is_database(data_dir):
+        return jdbc.read_stored(spark, data_dir, jdbc.READING_TABLE, READING_SCHEMA)
     return spark.read.schema(READING_SCHEMA).parquet(table_path(data_dir, READINGS))
 
 
 def read_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored per-sensor window table."""
+    """The stored per-sensor window table of a data folder, or of a database given by its JDBC URL."""
+    if jdbc.is_database(data_dir):
+        return jdbc.read_stored(spark, data_dir, jdbc.WINDOW_TABLE, WINDOW_SCHEMA)
     return spark.read.schema(WINDOW_SCHEMA).parquet(table_path(data_dir, WINDOWS))
 
 

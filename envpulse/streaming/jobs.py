@@ -15,6 +15,7 @@ from envpulse.functions.numeric import is_finite
 from envpulse.operators import devices, ingest, windows
 from envpulse.operators.audit import ingest_with_quarantine
 from envpulse.operators.latest import ALERT_LABELS
+from envpulse.sources.jdbc import READING_TABLE, WINDOW_TABLE, batch_appender, connection_settings
 from envpulse.sources.tables import READINGS, WINDOWS, table_path
 from envpulse.streaming.snapshots import snapshot_writer
 
@@ -229,7 +230,7 @@ def start_confirmed_warnings(records: DataFrame, path: str, checkpoint: str, tri
 
 
 def run_pipeline(raw_records: DataFrame, agg_records: DataFrame, root: str,
-                 trigger: dict | None = None) -> list[StreamingQuery]:
+                 trigger: dict | None = None, database: str | None = None) -> list[StreamingQuery]:
     """Start the raw ingest and the window aggregate side by side, each with its own checkpoint.
 
     Tables go to ``<root>/sensor_readings.parquet`` and
@@ -237,7 +238,14 @@ def run_pipeline(raw_records: DataFrame, agg_records: DataFrame, root: str,
     them when ``root`` is their data folder,
     checkpoints to ``<root>/_checkpoints/<query>``. Each query reads the feed
     itself, so either can restart or fall behind without holding the other.
+
+    With ``database``, a JDBC URL, both append to its tables instead; a micro-batch
+    that fails half way is then appended again.
     """
+    if database:
+        append = lambda table: batch_appender(database, table, connection_settings(raw_records.sparkSession))
+        return [start_ingest_foreach(raw_records, append(READING_TABLE), f"{root}/_checkpoints/raw", trigger, None),
+                start_window_stats_foreach(agg_records, append(WINDOW_TABLE), f"{root}/_checkpoints/agg", trigger=trigger, name=None)]
     raw = start_ingest(raw_records, table_path(root, READINGS), f"{root}/_checkpoints/raw", trigger, None)
     agg = start_window_stats(agg_records, table_path(root, WINDOWS), f"{root}/_checkpoints/agg",
                              trigger=trigger, name=None)
