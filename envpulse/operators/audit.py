@@ -142,22 +142,18 @@ def decode_quality_report(messages: DataFrame) -> DataFrame:
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """Payloads received more than once (compared byte for byte), with copies and first and last arrival.
 
-    Two phases keep the payload bytes out of the big shuffle: a 64-bit hash
-    of every payload is counted first (partial aggregation, a few bytes per
-    record), then only records whose hash occurs twice or more are grouped by
-    their exact bytes, which also separates any payloads whose hashes collide.
+    Copies are counted by the SHA-256 of their payload, which aggregates partially
+    before the shuffle, and one record of each group is remembered by its place in
+    the broker. Only those records' texts are fetched.
     """
-    digest = F.xxhash64("value")
-    repeated = (messages.groupBy(digest.alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") >= 2).select("_h"))
-    candidates = messages.withColumn("_h", digest).join(repeated, "_h", "left_semi")
-    grouped = candidates.groupBy("value").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min("timestamp").alias("first_arrival"),
-        F.max("timestamp").alias("last_arrival"),
-    )
-    return grouped.where(F.col("copies") >= 2).select(
-        payload_text(F.col("value")).alias("value"), "copies", "first_arrival", "last_arrival")
+    place = ["topic", "partition", "offset"]
+    counted = messages.groupBy(F.sha2("value", 256).alias("_digest")).agg(
+        F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("first_arrival"), F.max("timestamp").alias("last_arrival"),
+        F.min(F.struct(*place)).alias("_place"))
+    repeated = counted.where(F.col("copies") >= 2).select("_digest", "copies", "first_arrival", "last_arrival", "_place.*")
+    # A record stored twice would bring its text twice.
+    texts = messages.select(*place, "value").join(repeated, place).dropDuplicates(["_digest"])
+    return texts.select(payload_text(F.col("value")).alias("value"), "copies", "first_arrival", "last_arrival")
 
 
 def event_times(messages: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ and scoring are Spark ML stages, distributed over the reading table.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Imputer, VectorAssembler
@@ -17,6 +19,8 @@ from envpulse.functions.numeric import is_finite
 from envpulse.schemas import MEASURES
 
 FEATURES = list(MEASURES)
+#: Most readings that the two models learn from together.
+TRAINING_ROWS = 500_000
 
 
 def alert_label() -> F.Column:
@@ -58,16 +62,26 @@ def score_alerts(model: PipelineModel, prepared: DataFrame, threshold: float = 0
                          (prob >= F.lit(threshold)).cast("int").alias("predicted_alert"))
 
 
-def score_held_out(prepared: DataFrame, parts: int = 64) -> DataFrame:
+def training_sample(prepared: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """About ``rows`` readings chosen by id hash, or all if there are fewer.
+
+    Bootstrap samples and split candidates depend on how rows lie in partitions, so
+    the sample goes by id hash into a fixed number of them, in order: the same
+    readings give the same model however they are stored.
+    """
+    share = min(1.0, rows / max(prepared.count(), 1))
+    chosen = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(1_000_000)) < F.lit(math.ceil(share * 1_000_000))
+    return prepared.where(chosen).repartition(16, "id").sortWithinPartitions("id", "timestamp")
+
+
+def score_held_out(prepared: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
     """Score every reading with a model that has not seen it.
 
-    Rows are halved by id hash. Bootstrap samples and split candidates depend on
-    how rows lie in partitions, so rows go by id hash into a fixed number of
-    them, in order: the same readings give the same scores however they are stored.
+    Readings are halved by id hash; each half is scored, where it lies, by a model
+    fitted on a bounded sample of the other half.
     """
-    placed = prepared.repartition(parts, "id").sortWithinPartitions("id", "timestamp").persist()
     half = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2))
-    first, second = placed.where(half == 0), placed.where(half == 1)
-    scored = score_alerts(fit_alert_model(second), first).union(score_alerts(fit_alert_model(first), second))
-    placed.unpersist()
-    return scored
+    sample = training_sample(prepared, rows).persist()
+    first, second = (fit_alert_model(sample.where(half == part)) for part in (0, 1))
+    sample.unpersist()
+    return score_alerts(second, prepared.where(half == 0)).union(score_alerts(first, prepared.where(half == 1)))

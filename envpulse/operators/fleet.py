@@ -23,25 +23,34 @@ from envpulse.operators.ordered import max_before
 STATUS_SEVERITY = {"normal": 0, "warning": 1, "malfunction": 2}
 
 
-def status_timeline(readings: DataFrame) -> DataFrame:
-    """Each reading's status with its severity (0, 1, 2); any other status gives NULL."""
+# Columns of the views that show every reading of the slice.
+TIMELINE = ["id", "timestamp", "sensor_id", "status", "status_numeric"]
+MAP_POINT = ["id", "sensor_id", "location_x", "location_y", "co2_level", "temperature", "humidity", "battery_level"]
+SERIES = ["timestamp", "id", "sensor_id", "temperature", "humidity", "co2_level", "pressure"]
+
+
+def with_severity(readings: DataFrame) -> DataFrame:
+    """The readings with ``status_numeric``, the severity of their status (0, 1, 2); any other status gives NULL."""
     severity = None
     for status, level in STATUS_SEVERITY.items():
         cond = F.col("status") == status
         severity = F.when(cond, F.lit(level)) if severity is None else severity.when(cond, F.lit(level))
-    return readings.select("id", "timestamp", "sensor_id", "status", severity.cast("int").alias("status_numeric"))
+    return readings.withColumn("status_numeric", severity.cast("int"))
+
+
+def status_timeline(readings: DataFrame) -> DataFrame:
+    """Each reading's status with its severity (0, 1, 2); any other status gives NULL."""
+    return with_severity(readings).select(*TIMELINE)
 
 
 def sensor_map_points(readings: DataFrame) -> DataFrame:
     """One map point per reading (not per sensor): position, sized by CO2, with the other measures."""
-    return readings.select("id", "sensor_id", "location_x", "location_y", "co2_level",
-                           "temperature", "humidity", "battery_level")
+    return readings.select(*MAP_POINT)
 
 
 def reading_series(readings: DataFrame) -> DataFrame:
     """Per-sensor series of temperature, humidity, CO2 and pressure in time order, then id order."""
-    return (readings.select("timestamp", "id", "sensor_id", "temperature", "humidity", "co2_level", "pressure")
-            .orderBy("timestamp", "id"))
+    return readings.select(*SERIES).orderBy("timestamp", "id")
 
 
 def window_series(windows: DataFrame) -> DataFrame:
@@ -88,10 +97,14 @@ KPI_NAMES = {"temperature": "temperature_text", "humidity": "humidity_text", "pr
              "co2_level": "co2_text", "battery_level": "battery_text"}
 
 
+def kpi_tiles() -> list[str | Column]:
+    """The columns of a reading's tiles."""
+    return ["id", "sensor_id", *[fixed_point(F.col(c), p).alias(KPI_NAMES[c]) for c, p in KPI_PLACES.items()]]
+
+
 def reading_kpis(newest: DataFrame) -> DataFrame:
     """Fixed-point text tiles of a reading: temperature, humidity, battery to 1 place, pressure 2, CO2 0."""
-    return newest.select("id", "sensor_id", *[fixed_point(F.col(c), p).alias(KPI_NAMES[c])
-                                              for c, p in KPI_PLACES.items()])
+    return newest.select(*kpi_tiles())
 
 
 def status_share(windows: DataFrame, count_col: str) -> DataFrame:

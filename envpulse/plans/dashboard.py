@@ -6,7 +6,7 @@ aggregate. Only results leave the cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envpulse.operators import fleet, latest, slices
@@ -140,9 +140,18 @@ def metric_correlation(spark: SparkSession, data_dir: str, snap: Snapshot = REPO
 
 # Whole tabs in one job.
 
+def _item(*columns: str | Column) -> Column:
+    return F.to_json(F.struct(*columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+
+
 def _as_items(view: str, df: DataFrame) -> DataFrame:
-    item = F.to_json(F.struct(*df.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
-    return df.select(F.lit(view).alias("view"), item.alias("item"))
+    return df.select(F.lit(view).alias("view"), _item(*df.columns).alias("item"))
+
+
+def _each_row(df: DataFrame, items: dict[str, Column]) -> DataFrame:
+    """Several views' items from each row of one scan; NULL items are left out."""
+    rows = F.array(*[F.struct(F.lit(view).alias("view"), item.alias("item")) for view, item in items.items()])
+    return df.select(F.inline(rows)).where("item IS NOT NULL")
 
 
 def _tab(parts: dict[str, DataFrame]) -> DataFrame:
@@ -157,24 +166,24 @@ def live_feed_view(spark: SparkSession, data_dir: str, snap: Snapshot = FLEET_RE
     """The live tab in one job: each view's rows as JSON items tagged with the view name.
 
     With a sensor selected, the tab shows that sensor's KPI tiles; with all
-    sensors, the fleet battery tiles and bars. The raw slice is scanned with
-    the pushed time filter by each view; Spark reuses the identical scan.
+    sensors, the fleet battery tiles and bars. One scan of the slice serves all
+    views that show its readings one by one, and one those of the newest reading.
     """
     raw = _raw_slice(spark, data_dir, snap, snap.sensor_id)
-    newest = latest.newest_reading(raw)
-    parts = {"latest_reading": newest, "latest_alert": latest.latest_alert(raw)}
+    label = latest.alert_label(F.col("status"))
+    newest = {"latest_reading": _item(*raw.columns),
+              "latest_alert": F.when(label.isNotNull(), _item("sensor_id", "status", label.alias("label")))}
+    if snap.sensor_id is not None:
+        newest["reading_kpis"] = _item(*fleet.kpi_tiles())
+    tab = _each_row(latest.newest_reading(raw), newest).unionByName(_each_row(fleet.with_severity(raw), {
+        "reading_series": _item(*fleet.SERIES),
+        "sensor_map": _item(*fleet.MAP_POINT),
+        "status_timeline": _item(*fleet.TIMELINE),
+    }))
+    totals = {"co2_heatmap": fleet.co2_heatmap(raw)}
     if snap.sensor_id is None:
-        parts["battery_kpis"] = fleet.battery_kpis(raw)
-        parts["battery_by_sensor"] = fleet.battery_by_sensor(raw)
-    else:
-        parts["reading_kpis"] = fleet.reading_kpis(newest)
-    parts.update({
-        "reading_series": fleet.reading_series(raw),
-        "sensor_map": fleet.sensor_map_points(raw),
-        "co2_heatmap": fleet.co2_heatmap(raw),
-        "status_timeline": fleet.status_timeline(raw),
-    })
-    return _tab(parts)
+        totals |= {"battery_kpis": fleet.battery_kpis(raw), "battery_by_sensor": fleet.battery_by_sensor(raw)}
+    return tab.unionByName(_tab(totals))
 
 
 def trend_view(spark: SparkSession, data_dir: str, snap: Snapshot = FLEET_REPORT) -> DataFrame:

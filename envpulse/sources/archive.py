@@ -25,11 +25,11 @@ def write_archive(readings: DataFrame, path: str, mode: str = "errorifexists",
                   max_records_per_file: int = 5_000_000) -> None:
     """Write readings into ``path`` partitioned by event date.
 
-    No shuffle: each task writes its rows into the date folders they belong
-    to (the writer sorts a task's rows by date), so a busy day is written by
-    as many tasks as it has input splits rather than by one.
+    Rows are brought together by date first, so unordered input doesn't leave one
+    small file per task and date. Adaptive execution splits busy days over several
+    tasks and lets quiet ones share a task.
     """
-    (with_event_date(readings).write.mode(mode)
+    (with_event_date(readings).hint("rebalance", "event_date").write.mode(mode)
      .option("maxRecordsPerFile", str(int(max_records_per_file)))
      .partitionBy("event_date").parquet(path))
 

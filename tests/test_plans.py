@@ -77,3 +77,8 @@ def assert_parsed_once(df) -> None:
     plan = plan_text(df)
     physical = plan.split("\n\n(")[0]
     assert plan[len(physical):].count("from_json(") == 1
+
+
+def test_the_live_tab_scans_the_slice_once_for_all_views_of_single_readings(spark):
+    plan = plan_text(dashboard.live_feed_view(spark, sf_dir("sf0.001")))
+    assert plan.count("\nBatched: ") <= 5

@@ -139,6 +139,22 @@ def test_classifier_job_scores_every_reading(spark):
     assert out.where("alert_probability < 0 or alert_probability > 1").count() == 0
 
 
+def test_classifier_scores_readings_where_they_lie_and_alike_however_stored(spark):
+    from envpulse.operators import classify
+
+    prepared = classify.prepare(read_readings(spark, os.path.join(data_root(), "sf0.001")))
+    scores = lambda df: sorted((row.id, row.predicted_alert) for row in classify.score_held_out(df, 400).collect())
+    assert scores(prepared) == scores(prepared.repartition(5, "sensor_id"))
+    scored = classify.score_held_out(prepared, 400)
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_archive_of_unordered_readings_has_few_files(spark, tmp_path):
+    days = spark.range(4000).selectExpr("id", "timestamp_seconds(1700000000 + id % 20 * 86400) AS timestamp").repartition(16)
+    archive.write_archive(days, str(tmp_path / "archive"))
+    assert 20 <= len(list((tmp_path / "archive").rglob("*.parquet"))) <= 40
+
+
 def test_slices_of_the_archive_prune_date_folders(spark, tmp_path):
     import contextlib
     import io
