@@ -50,7 +50,9 @@ def shuffle_into_shards(
         return table.take(pa.array(order)).append_column("place", pa.array(np.arange(len(order))))
 
     schema = T.StructType([*scattered.schema.fields, T.StructField("place", T.LongType())])
-    written = write_table(scattered.groupBy("bucket").applyInArrow(shuffle, schema), "shuffled")
+    # One task per bucket, so tasks grow in number with the corpus and not in size.
+    dealt = scattered.repartition(int(buckets), "bucket")
+    written = write_table(dealt.groupBy("bucket").applyInArrow(shuffle, schema), "shuffled")
 
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     counts = written.groupBy("bucket").agg(F.count("*").alias("rows"))
