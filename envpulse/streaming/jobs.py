@@ -186,6 +186,25 @@ def start_incidents(records: DataFrame, root: str, checkpoint: str, trigger: dic
             .foreachBatch(snapshot_writer(root)).start())
 
 
+def uptime_sessions(records: DataFrame, gap_minutes: int = 5) -> DataFrame:
+    """Each sensor's stretches of reporting without a silence of more than ``gap_minutes``.
+
+    A late reading extends its session or joins the two around it, so the silences
+    between sessions are those that ``operators.fleet.silence_gaps`` finds.
+    """
+    readings = ingest.decode_records(records).where(F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull())
+    session = F.session_window("timestamp", f"{int(gap_minutes)} minutes")
+    return readings.groupBy("sensor_id", session).agg(
+        F.min("timestamp").alias("started"), F.max("timestamp").alias("ended"), F.count("*").alias("readings")).drop("session_window")
+
+
+def start_uptime_sessions(records: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
+                          name: str | None = "uptime_sessions") -> StreamingQuery:
+    """Keep every sensor's sessions in state and write the current table after every micro-batch."""
+    return (_writer(uptime_sessions(records), checkpoint, trigger, name).outputMode("complete")
+            .foreachBatch(snapshot_writer(root)).start())
+
+
 def confirmed_warnings(records: DataFrame, distance: float = 5.0, minutes: int = 5, delay: str = "2 minutes") -> DataFrame:
     """Warnings for which another device within ``distance`` warned at most ``minutes`` earlier or later.
 

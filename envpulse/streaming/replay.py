@@ -47,6 +47,7 @@ INCIDENT_SCHEMA = T.StructType([
     T.StructField("warnings", T.LongType()), T.StructField("malfunctions", T.LongType()),
     T.StructField("max_temperature", T.DoubleType()), T.StructField("max_co2", T.DoubleType()),
 ])
+SESSION_SCHEMA = "sensor_id int, started timestamp, ended timestamp, readings long"
 CONFIRMED_SCHEMA = T.StructType([
     *[MESSAGE_SCHEMA[c] for c in ("partition", "offset")],
     *[READING_SCHEMA[c] for c in ("sensor_id", "timestamp", "location_x", "location_y", "temperature", "co2_level")],
@@ -114,6 +115,13 @@ def live_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, f"{run}/table", INCIDENT_SCHEMA)
 
 
+def sensor_uptime_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the records into the table of every sensor's stretches of steady reporting and return its final state."""
+    run = run_folder(spark, "uptime-sessions")
+    _finish(jobs.start_uptime_sessions(_records(spark, data_dir), f"{run}/table", f"{run}/checkpoint", ONCE, None))
+    return read_current(spark, f"{run}/table", SESSION_SCHEMA)
+
+
 def confirmed_warning_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the records into the feed of warnings that a second device nearby confirms, and return it."""
     run = run_folder(spark, "confirmed-warnings")

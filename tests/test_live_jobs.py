@@ -10,9 +10,10 @@ import shutil
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from envpulse.operators import audit, devices, ingest
+from envpulse.operators import audit, devices, fleet, ingest
 from envpulse.plans.feed import read_accepted, read_quarantined
 from envpulse.sources.broker import read_record_stream
 from envpulse.sources.tables import read_messages
@@ -101,6 +102,20 @@ def test_incidents_of_a_mixed_feed_equal_those_of_stored_readings(spark, feed, s
     assert sorted_rows(found.collect()) == sorted_rows(expected.collect()) != []
 
 
+def test_uptime_sessions_meet_at_the_silences(spark, feed, sf0001):
+    records = read_messages(spark, sf0001)
+    for part in dealt(records, 3):
+        feed.add(part)
+    feed.run(jobs.start_uptime_sessions)
+    found = read_current(spark, str(feed.root / "table"), replay.SESSION_SCHEMA)
+    order = Window.partitionBy("sensor_id").orderBy("started")
+    between = found.select("sensor_id", F.lag("ended").over(order).alias("silent_from"), F.col("started").alias("silent_until"))
+    readings = ingest.decode_records(records)
+    silences = fleet.silence_gaps(readings).drop("silent_minutes")
+    assert sorted_rows(between.where("silent_from IS NOT NULL").collect()) == sorted_rows(silences.collect()) != []
+    assert found.agg(F.sum("readings")).first()[0] == readings.where("sensor_id IS NOT NULL AND timestamp IS NOT NULL").count()
+
+
 def test_a_reading_sent_again_is_stored_once_across_batches_and_restarts(spark, feed):
     first, other = message(t(6, 0)), message(t(6, 0), temperature=1.0)
     feed.add_texts([first, other, first, "no json", None])
