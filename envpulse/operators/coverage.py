@@ -62,8 +62,9 @@ def nearest_spots(devices: DataFrame, spots: DataFrame) -> DataFrame:
         levels.append(levels[-1].groupBy(*above).agg(F.min("left").alias("left"), F.max("right").alias("right"),
                                                      F.min("low").alias("low"), F.max("high").alias("high")))
 
-    found = devices.select(*DEVICE, F.lit(0).cast("long").alias("cell_x"), F.lit(0).cast("long").alias("cell_y"))
     own_x, own_y, zero = F.col("location_x"), F.col("location_y"), F.lit(0.0)
+    # All start in cell (0, 0). As a constant, it would turn the first join by key into one without.
+    found = devices.select(*DEVICE, F.floor(own_x * zero).alias("cell_x"), F.floor(own_y * zero).alias("cell_y"))
     for level in reversed(levels[:depth]):
         parents = {name: F.floor(F.col(name) / FAN).alias(name) for name in ("cell_x", "cell_y")}
         children = level.select(*parents.values(), F.struct("cell_x", "cell_y").alias("child"), "left", "right", "low", "high")
