@@ -46,24 +46,19 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 
-def closes_nothing(text: Column) -> Column:
-    """False when the text itself ends the list that ``_one_object`` puts it in, as ``{...}],"x":[1`` does.
+def _one_object(text: Column, object_type: T.DataType) -> Column:
+    """The text as a value of ``object_type`` if it is exactly one JSON object, else NULL.
 
-    Only a text with a ``]`` before a comma can; as the value of a field it then is no JSON.
+    The text is parsed as the only element of a list, with one more entry after it.
+    That entry's key is the text's own hash: a text can end the list early and add
+    entries of its own, but then there are more than two, or the last one isn't this.
     """
-    field = F.concat(F.lit('{"record":'), text, F.lit(',"closed":1}'))
-    return ~text.rlike(r"\]\s*,") | (F.from_json(field, "closed int", JSON_OPTIONS).closed == 1)
-
-
-def _one_object(text: Column, object_type: T.DataType) -> Column:
-    """The text as a value of ``object_type`` if it is exactly one JSON object, else NULL."""
-    wrapped = F.concat(F.lit('{"records":['), text, F.lit('],"closed":1}'))
-    schema = T.StructType([
-        T.StructField("records", T.ArrayType(object_type)), T.StructField("closed", T.IntegerType()),
-    ])
-    parsed = F.array(F.from_json(wrapped, schema, JSON_OPTIONS))
-    one = lambda p: F.when((p.closed == 1) & (F.size(p.records) == 1), F.get(p.records, F.lit(0)))
-    return F.when(only_wire_numbers(text) & closes_nothing(text), F.get(F.transform(parsed, one), F.lit(0)))
+    closing = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"record":['), text, F.lit('],"'), closing, F.lit('":[]}'))
+    parsed = F.array(F.from_json(wrapped, T.MapType(T.StringType(), T.ArrayType(object_type)), JSON_OPTIONS))
+    alone = lambda p: (F.size(p) == 2) & (F.get(F.map_keys(p), F.lit(1)) == closing) & (F.size(F.get(F.map_values(p), F.lit(0))) == 1)
+    one = lambda p: F.when(alone(p), F.get(F.get(F.map_values(p), F.lit(0)), F.lit(0)))
+    return F.when(only_wire_numbers(text), F.get(F.transform(parsed, one), F.lit(0)))
 
 
 def parse_payload(text: Column) -> Column:
