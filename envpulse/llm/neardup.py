@@ -11,8 +11,9 @@ Groups of similar texts can be large, so their pairs are never formed as rows.
 Per band bucket, a spanning forest of the pairs that may link is enough to find
 the clusters outside which no link is possible. Each cluster is then confirmed
 where its texts meet, again keeping only the links that connect something new.
-Buckets and clusters are compared in blocks of bounded size, each pair of blocks
-on its own.
+Large buckets and clusters are cut into blocks of bounded size. Each block is
+compared within itself and with a few pivots, which already joins most of a large
+group of copies; only members outside the largest part are then compared with all.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ MINIMA, BANDS = 256, 32
 # Standard errors by which an estimate may fall short before a pair is given up.
 DOUBT = 4.0
 BLOCK = 512
+PIVOTS = 64
+# Shingles from which on a text counts as more than one member of a block.
+LONG = 8192
 MULTIPLIERS = np.random.default_rng(85).integers(0, 2**31, MINIMA, np.uint32) * np.uint32(2) + np.uint32(1)
 OFFSETS = np.random.default_rng(58).integers(0, 2**32, MINIMA, np.uint32)
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -144,22 +148,26 @@ def _find(parents: list[int], node: int) -> int:
 
 
 def _links(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """A spanning forest of the pairs that may link, or that do where the rows carry texts."""
+    """A spanning forest of the pairs that may link, or that do where the rows carry texts.
+
+    Rows of side 0 are compared with those of side 1, rows of side 2 with both and
+    with each other. Rows of one ``root`` are known to be connected.
+    """
     bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(table.num_rows, -1)
-    ids, side = table.column("class_id").to_numpy(), table.column("side").to_numpy()
+    ids, side, root = (table.column(name).to_numpy() for name in ("class_id", "side", "root"))
     left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
     found = []
     for at in range(0, len(left), 128):
         some = left[at:at + 128]
         value = estimates(bits[some], bits[right])
-        a, b = np.nonzero(value >= least_estimate(percent))
-        # Within a block, both sides hold all members.
-        once = (side[some[a]] == 0) | (some[a] < right[b])
+        a, b = np.nonzero((value >= least_estimate(percent)) & (root[some][:, None] != root[right]))
+        once = (side[some[a]] != side[right[b]]) | (some[a] < right[b])
         found.append((value[a, b][once], some[a][once], right[b][once]))
     value, a, b = map(np.concatenate, zip(*found)) if found else (np.empty(0), np.empty(0, int), np.empty(0, int))
     texts = table.column("text") if "text" in table.column_names else None
     sets = functools.cache(lambda row: shingle_set(texts[row].as_py().encode()))
-    parents, kept = list(range(table.num_rows)), []
+    _, first, member = np.unique(root, return_index=True, return_inverse=True)
+    parents, kept = first[member].tolist(), []
     for one, other in zip(*(side[np.argsort(-value, kind="stable")].tolist() for side in (a, b))):
         roots = _find(parents, one), _find(parents, other)
         if roots[0] != roots[1] and (texts is None or similar(sets(one), sets(other), percent)):
@@ -169,12 +177,8 @@ def _links(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return ids[a], ids[b]
 
 
-def _linked(members: DataFrame, percent: int) -> DataFrame:
-    """Distinct links ``a``, ``b`` that span what can be linked among the rows of each ``bucket``.
-
-    ``members`` has ``bucket, size, class_id, bits`` and, to confirm links, ``text``.
-    """
-    keys = ["bucket", "first", "second"]
+def _compared(placed: DataFrame, percent: int) -> DataFrame:
+    """Distinct links ``a``, ``b`` that span what can be linked among the rows of each ``bucket`` and ``cell``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -186,7 +190,7 @@ def _linked(members: DataFrame, percent: int) -> DataFrame:
             if not held:
                 return
             table = pa.Table.from_batches(held).combine_chunks()
-            columns = np.stack([table.column(name).to_numpy().astype(np.int64) for name in keys])
+            columns = np.stack([table.column(name).to_numpy() for name in ("bucket", "cell")])
             edges = [0, *(np.flatnonzero((columns[:, 1:] != columns[:, :-1]).any(axis=0)) + 1).tolist()]
             if batch is None:
                 edges.append(table.num_rows)  # else the last group may go on
@@ -196,14 +200,51 @@ def _linked(members: DataFrame, percent: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
             held = [] if batch is None else table.slice(edges[-1]).to_batches()
 
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    placed = members.withColumn("block", F.pmod(F.xxhash64("class_id"), blocks).cast("int"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    columns = ["bucket", "cell", "side", "class_id", "root", "bits", *(["text"] if "text" in placed.columns else [])]
+    rows = placed.select(*columns).repartition("bucket", "cell").sortWithinPartitions("bucket", "cell")
+    return rows.mapInArrow(run, "a long, b long").distinct()
+
+
+def _components(members: DataFrame, details: DataFrame, percent: int) -> DataFrame:
+    """``class_id`` and ``root`` of all members that links connect, where only members of one ``bucket`` can link.
+
+    ``members`` has ``bucket, class_id, sample, n_shingles``; ``details`` has, by
+    ``sample``, ``bits`` and, to confirm links, ``text``. Work grows with a
+    bucket's size times the number of blocks that its largest part leaves over.
+    """
+    load = F.ceil(F.sum(F.greatest(F.lit(1.0), F.col("n_shingles") / LONG))).alias("size")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("rows"), load).where("rows > 1").drop("rows")
+    sizes = write_table(sizes, "sizes")
+    blocks_of = lambda size: F.ceil(size / BLOCK)
+    part_of = lambda blocks: F.pmod(F.xxhash64("class_id"), blocks)
+
+    blocks = blocks_of(F.col("size"))
+    pivot = F.pmod(F.xxhash64("class_id", F.lit("pivot")), "size") < PIVOTS
+    cells = F.when(pivot, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array("block"))
+    placed = members.join(sizes, "bucket").join(details, "sample").withColumn("block", part_of(blocks))
+    placed = placed.withColumn("cell", F.explode(cells)).withColumn("root", F.col("class_id"))
+    roots = connected(_compared(placed.withColumn("side", F.when(F.col("cell") == F.col("block"), 2).otherwise(1)), percent))
+
+    large = sizes.where(F.col("size") > BLOCK).select("bucket")
+    if large.isEmpty():
+        return roots
+    known = members.join(large, "bucket").join(roots, "class_id", "left").withColumn("root", F.coalesce("root", "class_id"))
+    known = write_table(known, "parts")
+    parts = known.groupBy("bucket", "root").agg(load)
+    main = F.max(F.struct("size", "root")).alias("main")
+    open_ = parts.groupBy("bucket").agg(main, F.sum("size").alias("all")).where("all > main.size")
+    rest, whole = blocks_of(F.col("all") - F.col("main.size")), blocks_of(F.col("main.size"))
+    inside = F.col("root") == F.col("main.root")
+    placed = known.join(open_, "bucket").select(
+        *known.columns, rest.alias("rest"), (rest + whole).alias("blocks"), inside.alias("inside"),
+        F.when(inside, rest + part_of(whole)).otherwise(part_of(rest)).alias("block"),
+    )
+    others = F.sequence(F.lit(0).cast("long"), F.when(F.col("inside"), F.col("rest")).otherwise(F.col("blocks")) - 1)
+    placed = placed.join(details, "sample").withColumn("other", F.explode(others))
     first, second = F.least("block", "other"), F.greatest("block", "other")
     side = F.when(first == second, 2).when(F.col("block") == first, 0).otherwise(1)
-    columns = ["class_id", "bits", *(["text"] if "text" in members.columns else [])]
-    placed = placed.select("bucket", first.alias("first"), second.alias("second"), side.alias("side"), *columns)
-    return placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long").distinct()
+    more = _compared(placed.withColumn("cell", first * F.col("blocks") + second).withColumn("side", side), percent)
+    return connected(roots.where("class_id != root").select(F.col("class_id").alias("a"), F.col("root").alias("b")).union(more))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -246,24 +287,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     keeper = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("keeper")
     worded = signed.where("digest is not null")
     sample = F.min("row_id").alias("sample")
-    classes = worded.groupBy("digest").agg(keeper, sample)
+    classes = worded.groupBy("digest").agg(keeper, sample, F.first("n_shingles").alias("n_shingles"))
     classes = write_table(classes.withColumn("class_id", F.monotonically_increasing_id()), "classes")
 
-    signs = signed.select(F.col("row_id").alias("sample"), "bands")
-    signs = classes.select("class_id", "sample").join(signs, "sample")
-    banded = write_table(signs.select("class_id", "sample", F.explode("bands").alias("bucket")), "bands")
-    counts = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    crowded = banded.join(counts, "bucket")
+    members = classes.select("class_id", "sample", "n_shingles")
+    signs = members.join(signed.select(F.col("row_id").alias("sample"), "bands"), "sample")
+    # Only signatures are compared in a bucket, so long texts weigh no more than others there.
+    banded = signs.select("class_id", "sample", F.lit(1).alias("n_shingles"), F.explode("bands").alias("bucket"))
     bits = signed.select(F.col("row_id").alias("sample"), "bits")
-    clusters = connected(_linked(crowded.join(bits, "sample"), percent)).withColumnRenamed("root", "bucket")
-
-    sizes = clusters.groupBy("bucket").agg(F.count("*").alias("size"))
-    gathered = clusters.join(sizes, "bucket").join(classes.select("class_id", "sample"), "class_id")
-    # Merged at every size: a broadcast for small inputs only would hide how the work grows.
+    clusters = _components(write_table(banded, "bands"), bits, percent).withColumnRenamed("root", "bucket")
     texts = signed.select(F.col("row_id").alias("sample"), "bits", F.col("record.text").alias("text"))
-    links = _linked(texts.join(gathered.hint("merge"), "sample"), percent)
+    roots = _components(clusters.join(members, "class_id"), texts, percent)
 
-    roots = connected(links)
     grouped = classes.join(roots, "class_id", "left").withColumn("root", F.coalesce("root", "class_id"))
     keepers = grouped.groupBy("root").agg(F.min("keeper").alias("chosen"))
     chosen = grouped.join(keepers, "root").select("digest", "chosen")

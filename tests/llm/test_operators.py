@@ -65,7 +65,10 @@ def test_near_duplicates_group_copies_and_keep_one(docs, empty):
     assert neardup.near_duplicates(empty).count() == 0
 
 
-def test_near_duplicate_groups_equal_comparing_all_pairs(spark):
+@pytest.mark.parametrize("block, pivots", [(512, 64), (8, 2)])
+def test_near_duplicate_groups_equal_comparing_all_pairs(spark, monkeypatch, block, pivots):
+    monkeypatch.setattr(neardup, "BLOCK", block)
+    monkeypatch.setattr(neardup, "PIVOTS", pivots)
     rng, texts = random.Random(7), []
     for family in range(6):
         words = prose(family + 10, 120).split()
