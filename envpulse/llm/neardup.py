@@ -18,7 +18,6 @@ group of copies; only members outside the largest part are then compared with al
 
 from __future__ import annotations
 
-import functools
 import itertools
 from collections.abc import Iterable, Iterator
 
@@ -37,7 +36,7 @@ DOUBT = 4.0
 BLOCK = 512
 PIVOTS = 64
 # Shingles from which on a text counts as more than one member of a block.
-LONG = 8192
+LONG = 2048
 MULTIPLIERS = np.random.default_rng(85).integers(0, 2**31, MINIMA, np.uint32) * np.uint32(2) + np.uint32(1)
 OFFSETS = np.random.default_rng(58).integers(0, 2**32, MINIMA, np.uint32)
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -110,12 +109,28 @@ def least_estimate(percent: int) -> float:
     return percent / 100 - DOUBT * (agree * (1 - agree) / MINIMA) ** 0.5 / 0.75
 
 
-def similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
-    """Whether two sets share at least ``percent`` of their union."""
-    if 100 * min(len(left), len(right)) < percent * max(len(left), len(right)):
-        return False
-    common = len(np.intersect1d(left, right, assume_unique=True))
-    return 100 * common >= percent * (len(left) + len(right) - common)
+class ShingleSets:
+    """Shingle sets that are compared with each other, as numbers of the distinct shingles among them."""
+
+    def __init__(self, sets: dict[int, np.ndarray]):
+        sizes = np.array([len(part) for part in sets.values()], int)
+        known, numbers = np.unique(np.concatenate(list(sets.values())), return_inverse=True)
+        self.numbers = dict(zip(sets, np.split(numbers.astype(np.int32), np.cumsum(sizes)[:-1])))
+        self.marks = np.zeros(len(known), bool)
+
+    def similar(self, one: int, others: np.ndarray, percent: int) -> np.ndarray:
+        """Which ``others`` share at least ``percent`` of their union with set ``one``."""
+        own, parts = self.numbers[one], [self.numbers[other] for other in others.tolist()]
+        sizes = np.array([len(part) for part in parts], int)
+        fits = 100 * np.minimum(sizes, len(own)) >= percent * np.maximum(sizes, len(own))
+        if fits.any():
+            chosen, sizes = np.flatnonzero(fits), sizes[fits]
+            self.marks[own] = True
+            shared = self.marks[np.concatenate([parts[at] for at in chosen.tolist()])]
+            self.marks[own] = False
+            common = np.add.reduceat(shared, np.cumsum(sizes) - sizes, dtype=np.int64)
+            fits[chosen] = 100 * common >= percent * (sizes + len(own) - common)
+        return fits
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -141,12 +156,6 @@ def signatures(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(sign, schema_of(docs, columns, record=None))
 
 
-def _find(parents: list[int], node: int) -> int:
-    while parents[node] != node:
-        parents[node] = node = parents[parents[node]]
-    return node
-
-
 def _links(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """A spanning forest of the pairs that may link, or that do where the rows carry texts.
 
@@ -156,24 +165,28 @@ def _links(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
     bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(table.num_rows, -1)
     ids, side, root = (table.column(name).to_numpy() for name in ("class_id", "side", "root"))
     left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
-    found = []
+    found = [(np.empty(0, int), np.empty(0, int))]
     for at in range(0, len(left), 128):
         some = left[at:at + 128]
-        value = estimates(bits[some], bits[right])
-        a, b = np.nonzero((value >= least_estimate(percent)) & (root[some][:, None] != root[right]))
+        a, b = np.nonzero((estimates(bits[some], bits[right]) >= least_estimate(percent)) & (root[some][:, None] != root[right]))
         once = (side[some[a]] != side[right[b]]) | (some[a] < right[b])
-        found.append((value[a, b][once], some[a][once], right[b][once]))
-    value, a, b = map(np.concatenate, zip(*found)) if found else (np.empty(0), np.empty(0, int), np.empty(0, int))
-    texts = table.column("text") if "text" in table.column_names else None
-    sets = functools.cache(lambda row: shingle_set(texts[row].as_py().encode()))
-    _, first, member = np.unique(root, return_index=True, return_inverse=True)
-    parents, kept = first[member].tolist(), []
-    for one, other in zip(*(side[np.argsort(-value, kind="stable")].tolist() for side in (a, b))):
-        roots = _find(parents, one), _find(parents, other)
-        if roots[0] != roots[1] and (texts is None or similar(sets(one), sets(other), percent)):
-            parents[roots[0]] = roots[1]
-            kept.append((one, other))
-    a, b = np.array(kept, int).reshape(-1, 2).T
+        found.append((some[a][once], right[b][once]))
+    a, b = map(np.concatenate, zip(*found))
+    sets = None
+    if "text" in table.column_names and len(a):
+        texts = table.column("text")
+        sets = ShingleSets({row: shingle_set(texts[row].as_py().encode()) for row in np.unique([a, b]).tolist()})
+    part, starts = np.unique(root, return_inverse=True)[1], np.flatnonzero(np.diff(a, prepend=-1))
+    kept = [(np.empty(0, int), np.empty(0, int))]
+    for one, others in zip(a[starts].tolist(), np.split(b, starts[1:])):
+        others = others[part[others] != part[one]]
+        if sets and len(others):
+            others = others[sets.similar(one, others, percent)]
+        if len(others):
+            joined, first = np.unique(part[others], return_index=True)
+            kept.append((np.full(len(first), one), others[first]))
+            part[np.isin(part, joined)] = part[one]
+    a, b = map(np.concatenate, zip(*kept))
     return ids[a], ids[b]
 
 

@@ -123,7 +123,7 @@ def test_estimates_follow_the_true_similarity():
         true = len(np.intersect1d(*sets)) / len(np.union1d(*sets))
         bits = [np.frombuffer(neardup.low_bits(neardup.minima(part)), np.uint64)[None] for part in sets]
         assert abs(neardup.estimates(*bits)[0, 0] - true) < 0.15
-        assert neardup.similar(*sets, 85) == (true >= 0.85)
+        assert neardup.ShingleSets(dict(enumerate(sets))).similar(0, np.array([1, 0]), 85).tolist() == [true >= 0.85, True]
 
 
 def test_pairwise_fit_ranks_held_out_rows():

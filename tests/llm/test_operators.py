@@ -74,11 +74,11 @@ def test_near_duplicate_groups_equal_comparing_all_pairs(spark, monkeypatch, blo
         words = prose(family + 10, 120).split()
         for _ in range(25):
             texts.append(" ".join(word if rng.random() > 0.012 else "new" + word for word in words))
-    sets = [neardup.shingle_set(text.encode()) for text in texts]
+    sets = [set(neardup.shingle_set(text.encode()).tolist()) for text in texts]
     groups = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
-            if neardup.similar(sets[a], sets[b], 85) and groups[a] != groups[b]:
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and groups[a] != groups[b]:
                 low, high = sorted((groups[a], groups[b]))
                 groups = [low if group == high else group for group in groups]
     found = neardup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 85)
