@@ -134,3 +134,13 @@ def test_pairwise_fit_ranks_held_out_rows():
     scores = values[300:] @ weights
     assert np.mean(scores[good[300:]][:, None] > scores[~good[300:]][None]) > 0.95
     assert not ranking.fit_pairwise(values, np.ones(600, bool)).any()
+
+
+def test_pairwise_fit_minimises_the_loss_over_all_pairs():
+    rng = np.random.default_rng(7)
+    values = rng.normal(size=(200, 3))
+    good = values @ [1.0, -1.0, 0.5] + rng.normal(size=200) > 0
+    weights = ranking.fit_pairwise(values, good)
+    pairs = (values[good][:, None] - values[~good][None]).reshape(-1, 3)
+    slope = -(pairs / (1 + np.exp(pairs @ weights))[:, None]).mean(axis=0) + 1e-3 * weights
+    assert np.abs(slope).max() < 1e-4

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from envpulse.llm import chat, cleaning, decontaminate, frames, neardup, packing, ranking, secrets, sharding, wordpiece
@@ -239,6 +240,15 @@ def test_quality_scores_separate_held_out_documents(spark, empty):
     assert ranking.train(empty, labels) == ([], 0.0)
 
 
+def test_quality_is_learned_from_every_labelled_document(spark):
+    hashes = spark.range(12_000).orderBy(F.xxhash64("id"), "id")
+    bad = hashes.tail(1)[0].id  # the only bad one, last in the order of hashes
+    made = spark.range(12_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == bad, "$$$ ###").otherwise("a few words").alias("text"))
+    weights, shift = ranking.train(made, made.select("doc_id", (F.col("doc_id") != bad).cast("int").alias("quality")))
+    scores = made.groupBy("text").agg(F.first(ranking.score(F.col("text"), weights, shift))).collect()
+    assert dict(scores)["$$$ ###"] < dict(scores)["a few words"]
+
+
 def test_pipeline_runs_over_stored_documents(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.count() > 0 and packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 4096").count() == 0
