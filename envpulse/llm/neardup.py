@@ -286,6 +286,18 @@ def connected(links: DataFrame) -> DataFrame:
     return write_table(roots.withColumnRenamed("node", "class_id"), "roots")
 
 
+def _picked(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``texts`` whose ``sample`` is among ``members``.
+
+    One number marks the wanted ones of 64 ids in a row. So few numbers can be sent
+    to where the texts lie, and texts that resemble no other are never moved.
+    """
+    block, place = F.shiftright("sample", 6).alias("block"), F.expr("int(sample & 63)")
+    marks = members.groupBy(block).agg(F.bit_or(F.expr("shiftleft(1L, int(sample & 63))")).alias("marks"))
+    found = texts.withColumn("block", block).join(write_table(marks, "marks"), "block")
+    return found.where(F.getbit("marks", place) == 1).select(texts.columns)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The near-duplicate group of every document (``doc_id``, ``text``).
 
@@ -309,8 +321,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     banded = signs.select("class_id", "sample", F.lit(1).alias("n_shingles"), F.explode("bands").alias("bucket"))
     bits = signed.select(F.col("row_id").alias("sample"), "bits")
     clusters = _components(write_table(banded, "bands"), bits, percent).withColumnRenamed("root", "bucket")
+    clustered = write_table(clusters.join(members, "class_id"), "clusters")
     texts = signed.select(F.col("row_id").alias("sample"), "bits", F.col("record.text").alias("text"))
-    roots = _components(clusters.join(members, "class_id"), texts, percent)
+    roots = _components(clustered, write_table(_picked(texts, clustered), "texts"), percent)
 
     grouped = classes.join(roots, "class_id", "left").withColumn("root", F.coalesce("root", "class_id"))
     keepers = grouped.groupBy("root").agg(F.min("keeper").alias("chosen"))

@@ -229,6 +229,16 @@ def test_no_part_of_a_private_key_survives_redaction(spark):
         assert re.fullmatch(r"Before it\.\n\[private_key\]\s+(Is )?what follows kept\? \[private_key\]", row.text), row
 
 
+def test_only_texts_with_a_near_copy_are_moved_for_comparison(spark, monkeypatch):
+    written, write = {}, neardup.write_table
+    monkeypatch.setattr(neardup, "write_table", lambda df, name: written.setdefault(name, []).append(write(df, name)) or written[name][-1])
+    texts = [prose(n, 200) for n in range(150)]
+    made = spark.createDataFrame([*enumerate(texts), (150, texts[70] + " end"), (151, texts[3])], "doc_id long, text string")
+    groups = {row.record.doc_id: row.component_id for row in neardup.near_duplicates(made).collect()}
+    assert groups == {**{n: n for n in range(150)}, 150: 70, 151: 3}
+    assert sorted(row.text for row in written["texts"][0].collect()) == sorted([texts[70], texts[70] + " end"])
+
+
 def test_quality_scores_separate_held_out_documents(spark, empty):
     text = lambda n: prose(n, 90) if n % 2 else " ".join(word + "$$$" for word in prose(n, 90).split())
     made = spark.createDataFrame([(n, text(n)) for n in range(80)] + [(80, None)], "doc_id long, text string")
