@@ -24,7 +24,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from envpulse.llm.common import schema_of, slices, utf8_values, write_table
@@ -221,20 +221,19 @@ def _compared(placed: DataFrame, percent: int) -> DataFrame:
 def _components(members: DataFrame, details: DataFrame, percent: int) -> DataFrame:
     """``class_id`` and ``root`` of all members that links connect, where only members of one ``bucket`` can link.
 
-    ``members`` has ``bucket, class_id, sample, n_shingles``; ``details`` has, by
-    ``sample``, ``bits`` and, to confirm links, ``text``. Work grows with a
+    ``members`` has ``bucket, class_id, n_shingles``; ``details`` has, by
+    ``class_id``, ``bits`` and, to confirm links, ``text``. Work grows with a
     bucket's size times the number of blocks that its largest part leaves over.
     """
     load = F.ceil(F.sum(F.greatest(F.lit(1.0), F.col("n_shingles") / LONG))).alias("size")
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("rows"), load).where("rows > 1").drop("rows")
-    sizes = write_table(sizes, "sizes")
+    sizes = write_table(members.groupBy("bucket").agg(load), "sizes")
     blocks_of = lambda size: F.ceil(size / BLOCK)
     part_of = lambda blocks: F.pmod(F.xxhash64("class_id"), blocks)
 
     blocks = blocks_of(F.col("size"))
     pivot = F.pmod(F.xxhash64("class_id", F.lit("pivot")), "size") < PIVOTS
     cells = F.when(pivot, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array("block"))
-    placed = members.join(sizes, "bucket").join(details, "sample").withColumn("block", part_of(blocks))
+    placed = members.join(sizes, "bucket").join(details, "class_id").withColumn("block", part_of(blocks))
     placed = placed.withColumn("cell", F.explode(cells)).withColumn("root", F.col("class_id"))
     roots = connected(_compared(placed.withColumn("side", F.when(F.col("cell") == F.col("block"), 2).otherwise(1)), percent))
 
@@ -253,7 +252,7 @@ def _components(members: DataFrame, details: DataFrame, percent: int) -> DataFra
         F.when(inside, rest + part_of(whole)).otherwise(part_of(rest)).alias("block"),
     )
     others = F.sequence(F.lit(0).cast("long"), F.when(F.col("inside"), F.col("rest")).otherwise(F.col("blocks")) - 1)
-    placed = placed.join(details, "sample").withColumn("other", F.explode(others))
+    placed = placed.join(details, "class_id").withColumn("other", F.explode(others))
     first, second = F.least("block", "other"), F.greatest("block", "other")
     side = F.when(first == second, 2).when(F.col("block") == first, 0).otherwise(1)
     more = _compared(placed.withColumn("cell", first * F.col("blocks") + second).withColumn("side", side), percent)
@@ -286,16 +285,16 @@ def connected(links: DataFrame) -> DataFrame:
     return write_table(roots.withColumnRenamed("node", "class_id"), "roots")
 
 
-def _picked(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``texts`` whose ``sample`` is among ``members``.
+def _picked(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``class_id`` is among ``members``.
 
     One number marks the wanted ones of 64 ids in a row. So few numbers can be sent
-    to where the texts lie, and texts that resemble no other are never moved.
+    to where the rows lie, and rows that are not wanted are never moved.
     """
-    block, place = F.shiftright("sample", 6).alias("block"), F.expr("int(sample & 63)")
-    marks = members.groupBy(block).agg(F.bit_or(F.expr("shiftleft(1L, int(sample & 63))")).alias("marks"))
-    found = texts.withColumn("block", block).join(write_table(marks, "marks"), "block")
-    return found.where(F.getbit("marks", place) == 1).select(texts.columns)
+    block, place = F.shiftright("class_id", 6).alias("block"), F.expr("int(class_id & 63)")
+    marks = members.groupBy(block).agg(F.bit_or(F.expr("shiftleft(1L, int(class_id & 63))")).alias("marks"))
+    found = rows.withColumn("block", block).join(write_table(marks, "marks"), "block")
+    return found.where(F.getbit("marks", place) == 1).select(rows.columns)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -311,18 +310,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     signed = write_table(signatures(docs), "signatures").withColumn("doc_id", F.col("record.doc_id"))
     keeper = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("keeper")
     worded = signed.where("digest is not null")
-    sample = F.min("row_id").alias("sample")
-    classes = worded.groupBy("digest").agg(keeper, sample, F.first("n_shingles").alias("n_shingles"))
-    classes = write_table(classes.withColumn("class_id", F.monotonically_increasing_id()), "classes")
-
-    members = classes.select("class_id", "sample", "n_shingles")
-    signs = members.join(signed.select(F.col("row_id").alias("sample"), "bands"), "sample")
+    # A class goes by the row id of its first text, whose signature and words stand for all.
+    first = F.min("row_id").alias("class_id")
+    classes = write_table(worded.groupBy("digest").agg(keeper, first, F.first("n_shingles").alias("n_shingles")), "classes")
+
+    signs = signed.withColumnRenamed("row_id", "class_id")
+    banded = _picked(signs.select("class_id", "bands"), classes).select("class_id", F.explode("bands").alias("bucket"))
+    # Most keys belong to one class only. Counting where a key's rows meet moves each row once.
+    shared = banded.withColumn("rows", F.count("*").over(Window.partitionBy("bucket"))).where("rows > 1")
     # Only signatures are compared in a bucket, so long texts weigh no more than others there.
-    banded = signs.select("class_id", "sample", F.lit(1).alias("n_shingles"), F.explode("bands").alias("bucket"))
-    bits = signed.select(F.col("row_id").alias("sample"), "bits")
-    clusters = _components(write_table(banded, "bands"), bits, percent).withColumnRenamed("root", "bucket")
-    clustered = write_table(clusters.join(members, "class_id"), "clusters")
-    texts = signed.select(F.col("row_id").alias("sample"), "bits", F.col("record.text").alias("text"))
+    shared = write_table(shared.select("class_id", "bucket", F.lit(1).alias("n_shingles")), "bands")
+    clusters = _components(shared, _picked(signs.select("class_id", "bits"), shared), percent).withColumnRenamed("root", "bucket")
+    clustered = write_table(clusters.join(classes.select("class_id", "n_shingles"), "class_id"), "clusters")
+    texts = signs.select("class_id", "bits", F.col("record.text").alias("text"))
     roots = _components(clustered, write_table(_picked(texts, clustered), "texts"), percent)
 
     grouped = classes.join(roots, "class_id", "left").withColumn("root", F.coalesce("root", "class_id"))

@@ -239,6 +239,17 @@ def test_only_texts_with_a_near_copy_are_moved_for_comparison(spark, monkeypatch
     assert sorted(row.text for row in written["texts"][0].collect()) == sorted([texts[70], texts[70] + " end"])
 
 
+def test_only_keys_that_different_texts_share_are_kept_for_comparison(spark, monkeypatch):
+    written, write = {}, neardup.write_table
+    monkeypatch.setattr(neardup, "write_table", lambda df, name: written.setdefault(name, []).append(write(df, name)) or written[name][-1])
+    texts = [prose(n, 200) for n in range(40)]
+    made = spark.createDataFrame([*enumerate(texts), (40, texts[7] + " end"), (41, texts[3])], "doc_id long, text string")
+    groups = {row.record.doc_id: row.component_id for row in neardup.near_duplicates(made).collect()}
+    assert groups == {**{n: n for n in range(40)}, 40: 7, 41: 3}
+    kept = written["bands"][0].groupBy("bucket").count().collect()
+    assert kept and {row["count"] for row in kept} == {2}
+
+
 def test_quality_scores_separate_held_out_documents(spark, empty):
     text = lambda n: prose(n, 90) if n % 2 else " ".join(word + "$$$" for word in prose(n, 90).split())
     made = spark.createDataFrame([(n, text(n)) for n in range(80)] + [(80, None)], "doc_id long, text string")
